@@ -38,10 +38,18 @@ def wiki_dim(wiki_sites: DataFrame) -> DataFrame:
 
 
 def canonical_ns_names(ns_names: DataFrame) -> DataFrame:
-    """The canonical name of each (wiki, namespace)."""
-    return bounded_broadcast(
-        ns_names.filter(F.col("is_canonical")).groupBy("wiki", "ns").agg(F.min("name").alias("ns_name"))
+    """The canonical name of each (wiki, namespace).
+
+    Some wikis mark both their own name and the English one canonical (as
+    ``Kategorie`` and ``Category``). The wiki's own name wins: the canonical
+    name shared by the fewest wikis for that namespace, then the smaller name.
+    """
+    canon = ns_names.filter(F.col("is_canonical")).select("wiki", "ns", "name").distinct()
+    spread = canon.groupBy("ns", "name").agg(F.count("*").alias("_wikis"))
+    ranked = canon.join(spread, ["ns", "name"]).groupBy("wiki", "ns").agg(
+        F.min(F.struct("_wikis", "name"))["name"].alias("ns_name")
     )
+    return bounded_broadcast(ranked)
 
 
 def ns_aliases(ns_names: DataFrame) -> DataFrame:

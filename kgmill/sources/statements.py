@@ -15,20 +15,21 @@ def _content_lines(lines: DataFrame) -> DataFrame:
     return lines.filter((F.length(t) > 0) & ~t.startswith("#"))
 
 
-def read_quads(lines: DataFrame) -> DataFrame:
+def read_quads(lines: DataFrame, keep=()) -> DataFrame:
     """Parse every content line; a bad line is kept with ``rejected`` true.
 
-    ``lines`` has ``line_id``, ``file`` and ``line``. Blank lines and comments
-    are not statements and are skipped.
+    ``lines`` has ``line_id``, ``file`` and ``line``; columns named in ``keep``
+    are carried along. Blank lines and comments are not statements and are
+    skipped.
     """
-    parsed = _content_lines(lines).select("line_id", "file", parse_line(F.col("line")).alias("q"))
-    return parsed.select("line_id", "file", *[F.col(f"q.{c}").alias(c) for c in QUAD_COLUMNS],
+    parsed = _content_lines(lines).select("line_id", "file", *keep, parse_line(F.col("line")).alias("q"))
+    return parsed.select("line_id", "file", *keep, *[F.col(f"q.{c}").alias(c) for c in QUAD_COLUMNS],
                          (~F.col("q.ok")).alias("rejected"))
 
 
-def accepted_quads(lines: DataFrame) -> DataFrame:
+def accepted_quads(lines: DataFrame, keep=()) -> DataFrame:
     """Statements of the lines that parse."""
-    return read_quads(lines).filter(~F.col("rejected")).drop("rejected")
+    return read_quads(lines, keep).filter(~F.col("rejected")).drop("rejected")
 
 
 def quad_rejects(lines: DataFrame) -> DataFrame:
