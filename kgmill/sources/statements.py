@@ -11,7 +11,7 @@ QUAD_COLUMNS = ["subject", "predicate", "value", "datatype", "language", "contex
 
 
 def _content_lines(lines: DataFrame) -> DataFrame:
-    t = F.trim(F.col("line"), " \t\r\n")
+    t = F.trim(F.col("line"), F.lit(" \t\r\n"))
     return lines.filter((F.length(t) > 0) & ~t.startswith("#"))
 
 
@@ -34,7 +34,7 @@ def accepted_quads(lines: DataFrame, keep=()) -> DataFrame:
 
 def quad_rejects(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, with a reason, for the reject table."""
-    t = F.trim(F.col("line"), " \t\r\n")
+    t = F.trim(F.col("line"), F.lit(" \t\r\n"))
     reason = (
         F.when(t.startswith("_:"), F.lit("blank node subject"))
         .when(t.rlike("^[A-Za-z][\\w-]*:"), F.lit("prefixed name"))
