@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgmill.operators import links, pages, statements, titles
+from kgmill.operators import entities, links, pages, statements, titles
 from kgmill.sources import dump
 from kgmill.tables import read_table
 
@@ -208,3 +208,52 @@ def canonicalize_iris(spark: SparkSession, folder: str) -> DataFrame:
 def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
     lines, ws = _t(spark, folder, "statement_lines", "wiki_sites")
     return statements.reciprocal_links(lines, ws)
+
+
+# Entity documents
+
+def read_entities(spark: SparkSession, folder: str) -> DataFrame:
+    from kgmill.sources.entities import read_entities as decode
+
+    (docs,) = _t(spark, folder, "entity_docs")
+    return decode(docs)
+
+
+def entity_terms(spark: SparkSession, folder: str) -> DataFrame:
+    docs, ws = _t(spark, folder, "entity_docs", "wiki_sites")
+    return entities.entity_terms(docs, ws)
+
+
+def entity_same_as(spark: SparkSession, folder: str) -> DataFrame:
+    docs, ws = _t(spark, folder, "entity_docs", "wiki_sites")
+    return entities.entity_same_as(docs, ws)
+
+
+def sitelink_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    docs, ws = _t(spark, folder, "entity_docs", "wiki_sites")
+    return entities.sitelink_pairs(docs, ws)
+
+
+def duplicate_claims(spark: SparkSession, folder: str) -> DataFrame:
+    (docs,) = _t(spark, folder, "entity_docs")
+    return entities.duplicate_claims(docs)
+
+
+def entity_claims(spark: SparkSession, folder: str) -> DataFrame:
+    (docs,) = _t(spark, folder, "entity_docs")
+    return entities.entity_claims(docs)
+
+
+def reify_claims(spark: SparkSession, folder: str) -> DataFrame:
+    (docs,) = _t(spark, folder, "entity_docs")
+    return entities.reify_claims(docs)
+
+
+def claim_references(spark: SparkSession, folder: str) -> DataFrame:
+    (docs,) = _t(spark, folder, "entity_docs")
+    return entities.claim_references(docs)
+
+
+def entity_properties(spark: SparkSession, folder: str) -> DataFrame:
+    (docs,) = _t(spark, folder, "entity_docs")
+    return entities.entity_properties(docs)
