@@ -57,3 +57,24 @@ def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 def closed_map(chains: DataFrame) -> DataFrame:
     """The usable part of :func:`resolve_chains`: non-cyclic sources and their ends."""
     return chains.filter(~F.col("cyclic")).select("source", "target")
+
+
+def transitive_pairs(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """All ``(src, dst)`` pairs joined by a path of one or more ``edges``.
+
+    Frontier expansion: each round joins only the pairs found in the round
+    before, and an anti-join keeps pairs already known out, so cycles end the
+    loop instead of growing it.
+    """
+    base = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    base = _checkpoint(base)
+    reach, frontier = base, base
+    step_edges = base.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
+    for _ in range(max_rounds):
+        step = frontier.join(step_edges, F.col("dst") == F.col("_via")).select("src", F.col("_to").alias("dst")).distinct()
+        new = _checkpoint(step.join(reach, ["src", "dst"], "left_anti"))
+        if new.isEmpty():
+            break
+        reach = _checkpoint(reach.unionByName(new))
+        frontier = new
+    return reach

@@ -168,7 +168,7 @@ def file_info(revisions: DataFrame, wiki_sites: DataFrame) -> DataFrame:
     name = F.regexp_replace(_after_first_colon(F.col("title")), " ", "_")
     ext = F.when(F.instr(name, ".") > 0, F.lower(F.substring_index(name, ".", -1)))
     mime = F.coalesce(
-        F.element_at(F.create_map(*[F.lit(x) for kv in MEDIA_TYPES.items() for x in kv]), ext),
+        F.try_element_at(F.create_map(*[F.lit(x) for kv in MEDIA_TYPES.items() for x in kv]), ext),
         F.lit(DEFAULT_MEDIA_TYPE),
     )
     out = with_wiki(cur, wiki_sites).select(

@@ -11,7 +11,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgmill.operators import entities, links, pages, statements, titles
+from kgmill.operators import entities, links, ontology, pages, statements, titles, values
+from kgmill.sources import ontology as ontology_source
+from kgmill.sources import pageprops
 from kgmill.sources import dump
 from kgmill.tables import read_table
 
@@ -257,3 +259,45 @@ def claim_references(spark: SparkSession, folder: str) -> DataFrame:
 def entity_properties(spark: SparkSession, folder: str) -> DataFrame:
     (docs,) = _t(spark, folder, "entity_docs")
     return entities.entity_properties(docs)
+
+
+# Ontology, page properties and typed values
+
+def read_ontology_classes(spark: SparkSession, folder: str) -> DataFrame:
+    (defs,) = _t(spark, folder, "definition_pages")
+    return ontology_source.read_ontology_classes(defs)
+
+
+def read_ontology_properties(spark: SparkSession, folder: str) -> DataFrame:
+    (defs,) = _t(spark, folder, "definition_pages")
+    return ontology_source.read_ontology_properties(defs)
+
+
+def infer_types(spark: SparkSession, folder: str) -> DataFrame:
+    lines, defs = _t(spark, folder, "statement_lines", "definition_pages")
+    return ontology.infer_types(lines, defs)
+
+
+def read_disambiguation_ids(spark: SparkSession, folder: str) -> DataFrame:
+    (props,) = _t(spark, folder, "pageprops_dump")
+    return pageprops.read_disambiguation_ids(props)
+
+
+def normalize_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    (rev,) = _t(spark, folder, "page_revisions")
+    return values.normalize_numbers(rev)
+
+
+def normalize_durations(spark: SparkSession, folder: str) -> DataFrame:
+    (rev,) = _t(spark, folder, "page_revisions")
+    return values.normalize_durations(rev)
+
+
+def authority_ids(spark: SparkSession, folder: str) -> DataFrame:
+    (rev,) = _t(spark, folder, "page_revisions")
+    return values.authority_ids(rev)
+
+
+def pronoun_vote(spark: SparkSession, folder: str) -> DataFrame:
+    (rev,) = _t(spark, folder, "page_revisions")
+    return values.pronoun_vote(rev)
