@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kgmill.operators import entities, links, ontology, pages, statements, titles, values
 from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
+from kgmill.streaming import batch as feed_batch
+from kgmill.streaming import feed
 from kgmill.sources import dump
 from kgmill.tables import read_table
 
@@ -301,3 +303,40 @@ def authority_ids(spark: SparkSession, folder: str) -> DataFrame:
 def pronoun_vote(spark: SparkSession, folder: str) -> DataFrame:
     (rev,) = _t(spark, folder, "page_revisions")
     return values.pronoun_vote(rev)
+
+
+# Edit feed
+
+STALE_NOW = _dt.datetime(2025, 2, 10, 0, 0, 0)
+
+
+def read_change_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_to_table(feed.change_records(feed.feed_stream(spark, folder)), spark, "change-stream")
+
+
+def dedup_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_to_table(feed.dedup_changes(feed.feed_stream(spark, folder)), spark, "dedup-changes")
+
+
+def live_page_state(spark: SparkSession, folder: str) -> DataFrame:
+    changes = feed.run_to_table(feed.page_state_changes(feed.feed_stream(spark, folder)), spark, "page-state")
+    return feed.latest_page_state(changes)
+
+
+def stale_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_batch.stale_pages(live_page_state(spark, folder), STALE_NOW)
+
+
+def read_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    (changes,) = _t(spark, folder, "edit_feed")
+    return feed_batch.read_revisions(changes)
+
+
+def debounce_changes(spark: SparkSession, folder: str) -> DataFrame:
+    (changes,) = _t(spark, folder, "edit_feed")
+    return feed_batch.debounce_changes(changes)
+
+
+def update_rates(spark: SparkSession, folder: str) -> DataFrame:
+    (changes,) = _t(spark, folder, "edit_feed")
+    return feed_batch.update_rates(changes)
