@@ -19,12 +19,15 @@ _SMALL: dict = {}
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it as is.
 
-    The count runs once per distinct plan and session.
+    The count runs once per distinct plan and session, and a small
+    dimension is cached, so later jobs reuse it instead of re-deriving it.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
     if key not in _SMALL:
         _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL[key] else df
+    if not _SMALL[key]:
+        return df
+    return F.broadcast(df.cache())
 
 
 def wiki_dim(wiki_sites: DataFrame) -> DataFrame:

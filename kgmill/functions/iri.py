@@ -22,7 +22,7 @@ def iri_to_uri(c) -> Column:
         encoded = F.regexp_replace(F.hex(F.encode(t, "UTF-8")), "(..)", "%$1")
         return F.when(t.rlike("^[\\x00-\\x7F]"), t).otherwise(encoded)
 
-    return F.when(c.rlike("[^\\x00-\\x7F]"), F.array_join(F.transform(tokens, tok), "")).otherwise(c)
+    return F.array_join(F.transform(tokens, tok), "")
 
 
 def escape_non_ascii(c, above: int = 0x7E) -> Column:
@@ -39,4 +39,4 @@ def escape_non_ascii(c, above: int = 0x7E) -> Column:
             .otherwise(F.concat(F.lit("\\U"), cp))
         )
 
-    return F.when(c.rlike(f"[^{cls}]"), F.array_join(F.transform(tokens, tok), "")).otherwise(c)
+    return F.array_join(F.transform(tokens, tok), "")

@@ -47,47 +47,47 @@ def unescape(c) -> Column:
             out = out.when(t == esc, F.lit(ch))
         return out.otherwise(t)
 
-    return F.when(F.instr(c, "\\") > 0, F.array_join(F.transform(tokens, tok), "")).otherwise(c)
+    return F.array_join(F.transform(tokens, tok), "")
 
 
-def parse_line(line) -> Column:
-    """Parse one statement line into a struct; ``ok`` is false for a bad line.
+def parse_lines(df, line_col: str = "line", keep=()):
+    """Parse statement lines into columns; ``ok`` is false for a bad line.
 
-    The match runs once: the groups are joined by a NUL separator and split
-    again, which keeps the whole parse inside generated code.
+    The line pattern runs twice per row (a test and one replacement that
+    joins all groups with a NUL separator); the groups are then split apart
+    in their own projection, so no group is recomputed per field.
     """
-    line = col_(line)
-    ok = line.rlike(_LINE)
-    parts = F.split(F.regexp_replace(line, _LINE, _REPLACEMENT), _SEP)
-    obj_iri, literal, suffix, ctx = parts[2], parts[3], parts[4], parts[5]
-    is_iri = F.length(obj_iri) > 0
-    raw_value = F.when(is_iri, obj_iri.substr(F.lit(2), F.length(obj_iri) - 2)).otherwise(
-        literal.substr(F.lit(2), F.length(literal) - 2)
+    line = F.col(line_col)
+    split = df.select(
+        *keep, line.rlike(_LINE).alias("_ok"),
+        F.split(F.regexp_replace(line, _LINE, _REPLACEMENT), _SEP).alias("_g"),
     )
-    language = F.when(suffix.startswith("@"), F.substring(suffix, 2, 1 << 30))
+    g = F.col("_g")
+    obj_iri, literal, suffix, ctx = g[2], g[3], g[4], g[5]
+    raw = split.select(
+        *keep, "_ok", g[0].alias("_s"), g[1].alias("_p"), suffix.alias("_suffix"),
+        (F.length(obj_iri) > 0).alias("_is_iri"),
+        F.when(F.length(obj_iri) > 0, obj_iri.substr(F.lit(2), F.length(obj_iri) - 2))
+        .otherwise(literal.substr(F.lit(2), F.length(literal) - 2)).alias("_v"),
+        F.when(F.length(ctx) > 0, ctx.substr(F.lit(2), F.length(ctx) - 2)).alias("_c"),
+    )
+    suffix = F.col("_suffix")
     datatype = (
-        F.when(is_iri, F.lit(None).cast("string"))
+        F.when(F.col("_is_iri"), F.lit(None).cast("string"))
         .when(suffix.startswith("^^"), suffix.substr(F.lit(4), F.length(suffix) - 4))
         .when(suffix.startswith("@"), F.lit(RDF_LANGSTRING))
         .otherwise(F.lit(XSD_STRING))
     )
-    context = F.when(F.length(ctx) > 0, ctx.substr(F.lit(2), F.length(ctx) - 2))
-    return F.when(
-        ok,
-        F.struct(
-            F.lit(True).alias("ok"),
-            unescape(parts[0]).alias("subject"),
-            unescape(parts[1]).alias("predicate"),
-            unescape(raw_value).alias("value"),
-            datatype.alias("datatype"),
-            language.alias("language"),
-            F.when(context.isNotNull(), unescape(context)).alias("context"),
-        ),
-    ).otherwise(
-        F.struct(
-            F.lit(False).alias("ok"),
-            *[F.lit(None).cast("string").alias(n) for n in ("subject", "predicate", "value", "datatype", "language", "context")],
-        )
+    ok = F.col("_ok")
+    none = F.lit(None).cast("string")
+    return raw.select(
+        *keep, ok.alias("ok"),
+        F.when(ok, unescape(F.col("_s"))).otherwise(none).alias("subject"),
+        F.when(ok, unescape(F.col("_p"))).otherwise(none).alias("predicate"),
+        F.when(ok, unescape(F.col("_v"))).otherwise(none).alias("value"),
+        F.when(ok, datatype).otherwise(none).alias("datatype"),
+        F.when(ok & suffix.startswith("@"), suffix.substr(F.lit(2), F.lit(1 << 30))).alias("language"),
+        F.when(ok, unescape(F.col("_c"))).otherwise(none).alias("context"),
     )
 
 

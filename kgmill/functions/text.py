@@ -41,6 +41,7 @@ def mask_comments(c) -> Column:
 
     An unclosed comment runs to the end of the text, as in the wiki renderer.
     Line numbers computed on the result equal those of the original text.
+    The input is referenced once, so it is never evaluated twice.
     """
     c = col_(c)
     parts = F.split(c, "<!--")
@@ -52,7 +53,7 @@ def mask_comments(c) -> Column:
             F.concat(newlines_of(F.substring_index(p, "-->", 1)), F.substring(p, close + 3, 1 << 30)),
         ).otherwise(newlines_of(p))
 
-    return F.when(F.instr(c, "<!--") > 0, F.array_join(F.transform(parts, piece), "")).otherwise(c)
+    return F.array_join(F.transform(parts, piece), "")
 
 
 def utf16_length(c) -> Column:
@@ -79,8 +80,7 @@ def _code_point_to_string(cp: Column) -> Column:
 def decode_html_entities(c) -> Column:
     """Decode the named references above and numeric ``&#N;`` / ``&#xH;``.
 
-    Unknown names stay as they are. Only rows containing ``&`` pay for the
-    token split.
+    Unknown names stay as they are. The input is referenced once.
     """
     c = col_(c)
     tokens = F.regexp_extract_all(c, F.lit("(?s)&#[xX][0-9a-fA-F]{1,6};|&#[0-9]{1,7};|&[a-zA-Z]+;|[^&]+|&"), 0)
@@ -99,14 +99,13 @@ def decode_html_entities(c) -> Column:
             .otherwise(t)
         )
 
-    return F.when(F.instr(c, "&") > 0, F.array_join(F.transform(tokens, tok), "")).otherwise(c)
+    return F.array_join(F.transform(tokens, tok), "")
 
 
 def percent_decode(c) -> Column:
     """Decode ``%XX`` escapes as UTF-8, leaving ``+`` and stray ``%`` alone."""
-    c = col_(c)
-    protected = F.regexp_replace(F.regexp_replace(c, "%(?![0-9a-fA-F]{2})", "%25"), "\\+", "%2B")
-    return F.when(F.instr(c, "%") > 0, F.coalesce(F.try_url_decode(protected), c)).otherwise(c)
+    protected = F.regexp_replace(F.regexp_replace(col_(c), "%(?![0-9a-fA-F]{2})", "%25"), "\\+", "%2B")
+    return F.try_url_decode(protected)
 
 
 def mask_spans(c, open_re: str, close_re: str) -> Column:
@@ -124,7 +123,7 @@ def mask_spans(c, open_re: str, close_re: str) -> Column:
         rest = F.regexp_replace(p, f"(?s)^.*?(?:{close_re})", "")
         return F.when(i == 0, p).when(closed, F.concat(newlines_of(inner), rest)).otherwise(newlines_of(p))
 
-    return F.when(F.regexp_like(c, F.lit(open_re)), F.array_join(F.transform(parts, piece), "")).otherwise(c)
+    return F.array_join(F.transform(parts, piece), "")
 
 
 # Bodies dropped before looking for links, templates, sections and tables.
@@ -142,7 +141,6 @@ def clean_markup(c) -> Column:
 def remove_templates(c, depth: int = 10) -> Column:
     """Drop ``{{ }}`` calls, innermost first, up to ``depth`` levels of nesting."""
     c = col_(c)
-    stripped = F.aggregate(
+    return F.aggregate(
         F.sequence(F.lit(1), F.lit(depth)), c, lambda acc, _: F.regexp_replace(acc, "\\{\\{[^{}]*\\}\\}", "")
     )
-    return F.when(F.instr(c, "{{") > 0, stripped).otherwise(c)

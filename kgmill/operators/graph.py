@@ -18,38 +18,75 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+CHECKPOINT_EVERY = 4
+WALK_STEPS = 4
+
+
+def _walk_step(state: DataFrame, successors: DataFrame, step: int) -> DataFrame:
+    """Move every unfinished pointer one edge forward."""
+    j = state.join(successors, F.col("ptr") == F.col("_src"), "left")
+    moved = ~F.col("done") & F.col("_dst").isNotNull()
+    return j.select(
+        "source",
+        F.when(moved, F.col("_dst")).otherwise(F.col("ptr")).alias("ptr"),
+        F.when(moved, F.col("_sink")).otherwise(F.col("done")).alias("done"),
+        F.when(moved & F.col("_sink"), F.lit(step)).otherwise(F.col("round")).alias("round"),
+    )
+
+
+def _double(state: DataFrame, rnd: int) -> DataFrame:
+    """Jump every unfinished pointer to where its target's pointer is."""
+    active = state.filter(~F.col("done")).alias("a")
+    table = state.select(F.col("source").alias("_s"), F.col("ptr").alias("_p"), F.col("done").alias("_d"))
+    step = active.join(table, F.col("a.ptr") == F.col("_s"), "inner").select(
+        F.col("a.source").alias("source"), F.col("_p").alias("ptr"), F.col("_d").alias("done"),
+        F.when(F.col("_d"), F.lit(rnd)).otherwise(F.lit(-1)).alias("round"),
+    )
+    return state.filter(F.col("done")).unionByName(step)
+
+
 def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """End of each source's chain in a graph of ``(source, target)`` edges.
 
     With several targets the smallest wins, so every node has at most one
-    successor. Pointer doubling: after round k every pointer has moved 2^k
-    steps or stopped at a node without successor. A round that resolves no
-    new source proves the rest never stop: they lie in a cycle or lead into
-    one, and are returned with ``cyclic`` true and a null target.
+    successor. Pointers first walk a few single steps in one plan, which
+    ends most redirect chains in one job; if chains are still ending then,
+    pointer doubling takes over and needs only logarithmically many rounds.
+    A step or round that ends no chain proves the rest never end: they lie
+    in a cycle or lead into one, and are returned with ``cyclic`` true and a
+    null target. Rounds are cached and filled by their statistics query;
+    every fourth is a reliable checkpoint, bounding the lineage a lost
+    executor would replay.
     """
     nxt = edges.filter(F.col("source").isNotNull() & F.col("target").isNotNull()).groupBy("source").agg(
-        F.min("target").alias("ptr")
+        F.min("target").alias("target")
     )
-    nxt = _checkpoint(nxt)
-    has_out = nxt.select(F.col("source").alias("_n"), F.lit(True).alias("_has"))
-    jumps = nxt.join(has_out, F.col("ptr") == F.col("_n"), "left").select(
-        "source", "ptr", F.col("_has").isNull().alias("done"), F.lit(0).alias("round")
+    sources = nxt.select(F.col("source").alias("_n"), F.lit(True).alias("_has"))
+    successors = nxt.join(sources, F.col("target") == F.col("_n"), "left").select(
+        F.col("source").alias("_src"), F.col("target").alias("_dst"), F.col("_has").isNull().alias("_sink")
+    ).persist()
+    state = successors.select(
+        F.col("_src").alias("source"), F.col("_dst").alias("ptr"), F.col("_sink").alias("done"), F.lit(0).alias("round")
     )
-    jumps = _checkpoint(jumps)
-    for k in range(1, max_rounds + 1):
-        active = jumps.filter(~F.col("done")).alias("a")
-        table = jumps.select(F.col("source").alias("_s"), F.col("ptr").alias("_p"), F.col("done").alias("_d"))
-        step = active.join(table, F.col("a.ptr") == F.col("_s"), "inner").select(
-            F.col("a.source").alias("source"), F.col("_p").alias("ptr"), F.col("_d").alias("done"),
-            F.lit(k).alias("round"),
-        )
-        jumps = _checkpoint(jumps.filter(F.col("done")).unionByName(step))
-        stats = jumps.agg(
-            F.count_if(~F.col("done")).alias("open"), F.count_if(F.col("done") & (F.col("round") == k)).alias("new")
+    for step in range(1, WALK_STEPS + 1):
+        state = _walk_step(state, successors, step)
+    state = state.persist()
+    stats = state.agg(
+        F.count_if(~F.col("done")).alias("open"), F.count_if(F.col("round") == WALK_STEPS).alias("new")
+    ).first()
+    previous = None
+    rnd = 0
+    while stats["open"] > 0 and stats["new"] > 0 and rnd < max_rounds:
+        rnd += 1
+        following = _double(state, rnd)
+        following = _checkpoint(following) if rnd % CHECKPOINT_EVERY == 0 else following.persist()
+        previous, state = state, following
+        stats = state.agg(
+            F.count_if(~F.col("done")).alias("open"), F.count_if(F.col("round") == rnd).alias("new")
         ).first()
-        if stats["open"] == 0 or stats["new"] == 0:
-            break
-    return jumps.select(
+        previous.unpersist()
+    successors.unpersist()
+    return state.select(
         "source", F.when(F.col("done"), F.col("ptr")).alias("target"), (~F.col("done")).alias("cyclic")
     )
 

@@ -16,7 +16,7 @@ from kgmill.functions.dims import bounded_broadcast, ns_aliases, wiki_dim, canon
 from kgmill.functions.iri import title_iri
 from kgmill.functions.text import clean_markup, collapse_spaces, mask_comments, remove_templates, upper_first
 from kgmill.operators.graph import closed_map, resolve_chains
-from kgmill.operators.titles import resolve_title_columns
+from kgmill.operators.titles import redirects_of, resolve_title_columns
 from kgmill.sources.dump import current_revisions
 
 ONTOLOGY = "http://kg.example/ontology/"
@@ -42,54 +42,49 @@ def page_lines(pages: DataFrame) -> DataFrame:
     ).select("wiki", "page_id", "ns", "title", (F.col("_pos") + 1).alias("line"), "line_text")
 
 
+def _matches(text, pattern: str, kind: str, offset: int, nested: bool = False):
+    """Link structs for every match of ``pattern`` in ``text``."""
+    def one(m, i):
+        if kind == "internal":
+            target = F.regexp_extract(m, pattern, 1)
+            label = F.when(m.rlike("^\\[\\[[^\\[\\]|]*\\|"), F.regexp_extract(m, pattern, 2))
+        elif kind == "external":
+            target = F.regexp_extract(m, pattern, 1)
+            label = F.nullif(F.trim(F.regexp_extract(m, pattern, 2)), F.lit(""))
+        else:
+            target, label = m, F.lit(None).cast("string")
+        return F.struct(
+            (i + offset).alias("idx"), F.lit(kind).alias("kind"), target.alias("target_raw"),
+            label.alias("label_raw"), F.lit(nested).alias("inside_link"),
+        )
+
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), one)
+
+
 def link_table(pages: DataFrame) -> DataFrame:
     """One row per link in every page: internal, bracketed external and bare URL.
 
     ``kind`` is ``internal`` for ``[[…]]`` (language and inter-wiki prefixes
     are resolved later), ``external`` or ``bare``. ``inside_link`` marks links
-    nested in another link's caption; ``depth`` is 1 for them, else 0.
+    nested in another link's caption; ``depth`` is 1 for them, else 0. All
+    kinds come out of one generator over the lines, so the page text is
+    scanned and cleaned once.
     """
     lines = page_lines(pages).filter(
         (F.instr("line_text", "[[") > 0) | (F.instr("line_text", "://") > 0)
     )
-    internal = lines.select(
-        "wiki", "page_id", "ns", "title", "line",
-        F.posexplode(F.regexp_extract_all("line_text", F.lit(INTERNAL), 0)).alias("idx", "m"),
+    internal = _matches(F.col("line_text"), INTERNAL, "internal", 0)
+    nested = F.flatten(F.transform(
+        internal, lambda l: F.coalesce(_matches(l["label_raw"], INTERNAL, "internal", 5000, nested=True),
+                                       F.array().cast("array<struct<idx:int,kind:string,target_raw:string,label_raw:string,inside_link:boolean>>"))
+    ))
+    external = _matches(F.col("line_text"), EXTERNAL, "external", 10000)
+    bare = _matches(F.regexp_replace("line_text", EXTERNAL, " "), BARE, "bare", 20000)
+    found = lines.select(
+        "wiki", "page_id", "ns", "title", "line", F.inline(F.concat(internal, nested, external, bare))
     )
-    internal = internal.select(
-        "wiki", "page_id", "ns", "title", "line", "idx", F.lit("internal").alias("kind"),
-        F.regexp_extract("m", INTERNAL, 1).alias("target_raw"),
-        F.when(F.col("m").rlike("^\\[\\[[^\\[\\]|]*\\|"), F.regexp_extract("m", INTERNAL, 2)).alias("label_raw"),
-        F.lit(False).alias("inside_link"),
-    )
-    nested = internal.filter(F.instr("label_raw", "[[") > 0).select(
-        "wiki", "page_id", "ns", "title", "line", "idx",
-        F.explode(F.regexp_extract_all("label_raw", F.lit(INTERNAL), 0)).alias("m"),
-    ).select(
-        "wiki", "page_id", "ns", "title", "line", "idx", F.lit("internal").alias("kind"),
-        F.regexp_extract("m", INTERNAL, 1).alias("target_raw"),
-        F.when(F.col("m").rlike("^\\[\\[[^\\[\\]|]*\\|"), F.regexp_extract("m", INTERNAL, 2)).alias("label_raw"),
-        F.lit(True).alias("inside_link"),
-    )
-    external = lines.select(
-        "wiki", "page_id", "ns", "title", "line",
-        F.posexplode(F.regexp_extract_all("line_text", F.lit(EXTERNAL), 0)).alias("idx", "m"),
-    ).select(
-        "wiki", "page_id", "ns", "title", "line", (F.col("idx") + 10000).alias("idx"), F.lit("external").alias("kind"),
-        F.regexp_extract("m", EXTERNAL, 1).alias("target_raw"),
-        F.nullif(F.trim(F.regexp_extract("m", EXTERNAL, 2)), F.lit("")).alias("label_raw"),
-        F.lit(False).alias("inside_link"),
-    )
-    bare = lines.select(
-        "wiki", "page_id", "ns", "title", "line",
-        F.posexplode(F.regexp_extract_all(F.regexp_replace("line_text", EXTERNAL, " "), F.lit(BARE), 0)).alias("idx", "m"),
-    ).select(
-        "wiki", "page_id", "ns", "title", "line", (F.col("idx") + 20000).alias("idx"), F.lit("bare").alias("kind"),
-        F.col("m").alias("target_raw"), F.lit(None).cast("string").alias("label_raw"), F.lit(False).alias("inside_link"),
-    )
-    alls = internal.unionByName(nested).unionByName(external).unionByName(bare)
     target = F.when(F.col("kind") == "internal", F.trim("target_raw")).otherwise(F.col("target_raw"))
-    return alls.select(
+    return found.select(
         "wiki", "page_id", "ns", "title", "line", "idx", "kind",
         target.alias("target_raw"),
         F.coalesce(F.col("label_raw"), target).alias("label"),
@@ -113,6 +108,11 @@ def page_links(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame)
     wikis (language and inter-wiki links) do not.
     """
     pages = current_revisions(revisions).filter(F.col("ns").isin(list(CONTENT_NAMESPACES)))
+    return page_links_of(pages, wiki_sites, ns_names)
+
+
+def page_links_of(pages: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
+    """:func:`page_links` for a table of current pages."""
     res = resolved_internal_links(pages, wiki_sites, ns_names).filter(F.col("target_wiki") == F.col("wiki"))
     prefixes = bounded_broadcast(wiki_sites.select("wiki", "resource_prefix"))
     return res.join(prefixes, "wiki").select(
@@ -251,7 +251,7 @@ def category_graph(revisions: DataFrame, ns_names: DataFrame) -> DataFrame:
 def out_degree(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
     """Internal links per content page, repeats counted, pages without links as zero."""
     pages = current_revisions(revisions).filter(F.col("ns").isin(list(CONTENT_NAMESPACES)))
-    links = page_links(revisions, wiki_sites, ns_names).groupBy("wiki", "page_id").agg(F.count("*").alias("links"))
+    links = page_links_of(pages, wiki_sites, ns_names).groupBy("wiki", "page_id").agg(F.count("*").alias("links"))
     prefixes = bounded_broadcast(wiki_sites.select("wiki", "resource_prefix"))
     return (
         pages.select("wiki", "page_id", "title")
@@ -262,11 +262,11 @@ def out_degree(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame)
     )
 
 
-def redirect_map(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
-    """Closed redirect map of the corpus: each redirect IRI to the end of its chain."""
-    from kgmill.operators.titles import redirects
-
-    edges = redirects(revisions, wiki_sites, ns_names).select(F.col("subject").alias("source"), F.col("object").alias("target"))
+def redirect_map(pages: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
+    """Closed redirect map of current ``pages``: each redirect IRI to the end of its chain."""
+    edges = redirects_of(pages, wiki_sites, ns_names).select(
+        F.col("subject").alias("source"), F.col("object").alias("target")
+    )
     return closed_map(resolve_chains(edges))
 
 
@@ -285,8 +285,8 @@ def link_counts(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame
         "wiki", "page_id", title_iri("resource_prefix", "title").alias("iri"),
         F.col("redirect_title").isNotNull().alias("is_redirect"),
     )
-    links = page_links(revisions, wiki_sites, ns_names).select("wiki", "page_id", "subject", "object")
-    rmap = redirect_map(revisions, wiki_sites, ns_names).select(
+    links = page_links_of(pages, wiki_sites, ns_names).select("wiki", "page_id", "subject", "object")
+    rmap = redirect_map(pages, wiki_sites, ns_names).select(
         F.col("source").alias("_src"), F.col("target").alias("_end")
     )
     resolved = links.join(rmap, F.col("object") == F.col("_src"), "left").select(

@@ -75,7 +75,12 @@ def resolve_titles(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFr
 
 def redirects(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
     """Redirect edges whose two ends are in the same wiki and namespace."""
-    cur = current_revisions(revisions).filter(F.col("redirect_title").isNotNull()).select(
+    return redirects_of(current_revisions(revisions), wiki_sites, ns_names)
+
+
+def redirects_of(pages: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
+    """:func:`redirects` for a table of current pages."""
+    cur = pages.filter(F.col("redirect_title").isNotNull()).select(
         "wiki", "page_id", "ns", "title", "redirect_title"
     )
     res = resolve_title_columns(cur, "redirect_title", wiki_sites, ns_names)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgmill.functions.statements import parse_line
+from kgmill.functions.statements import parse_lines
 
 QUAD_COLUMNS = ["subject", "predicate", "value", "datatype", "language", "context"]
 
@@ -22,9 +22,8 @@ def read_quads(lines: DataFrame, keep=()) -> DataFrame:
     are carried along. Blank lines and comments are not statements and are
     skipped.
     """
-    parsed = _content_lines(lines).select("line_id", "file", *keep, parse_line(F.col("line")).alias("q"))
-    return parsed.select("line_id", "file", *keep, *[F.col(f"q.{c}").alias(c) for c in QUAD_COLUMNS],
-                         (~F.col("q.ok")).alias("rejected"))
+    parsed = parse_lines(_content_lines(lines), "line", keep=("line_id", "file", "line", *keep))
+    return parsed.select("line_id", "file", *keep, *QUAD_COLUMNS, (~F.col("ok")).alias("rejected"))
 
 
 def accepted_quads(lines: DataFrame, keep=()) -> DataFrame:
@@ -42,12 +41,8 @@ def quad_rejects(lines: DataFrame) -> DataFrame:
         .when(t.rlike("^<[^>]*$|\"[^\"]*$"), F.lit("unclosed term"))
         .otherwise(F.lit("malformed statement"))
     )
-    return (
-        _content_lines(lines)
-        .select("line_id", "file", "line", parse_line(F.col("line")).alias("q"))
-        .filter(~F.col("q.ok"))
-        .select("line_id", "file", "line", reason.alias("reason"))
-    )
+    parsed = parse_lines(_content_lines(lines), "line", keep=("line_id", "file", "line"))
+    return parsed.filter(~F.col("ok")).select("line_id", "file", "line", reason.alias("reason"))
 
 
 def read_statement_files(spark: SparkSession, paths) -> DataFrame:
