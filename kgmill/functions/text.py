@@ -89,8 +89,8 @@ def decode_html_entities(c) -> Column:
         named = F.lit(None).cast("string")
         for name, value in HTML_ENTITIES.items():
             named = F.when(t == f"&{name};", F.lit(value)).otherwise(named)
-        hexnum = F.conv(F.regexp_extract(t, "^&#[xX]([0-9a-fA-F]+);$", 1), 16, 10).cast("int")
-        decnum = F.regexp_extract(t, "^&#([0-9]+);$", 1).cast("int")
+        hexnum = F.conv(F.regexp_extract(t, "^&#[xX]([0-9a-fA-F]+);$", 1), 16, 10).try_cast("int")
+        decnum = F.regexp_extract(t, "^&#([0-9]+);$", 1).try_cast("int")
         num = F.coalesce(hexnum, decnum)
         valid = num.isNotNull() & (num <= 0x10FFFF) & ~num.between(0xD800, 0xDFFF)
         return (
@@ -130,9 +130,9 @@ def mask_spans(c, open_re: str, close_re: str) -> Column:
 HIDDEN_TAGS = ("ref", "math", "code", "source", "nowiki", "pre")
 
 
-def clean_markup(c) -> Column:
-    """Mask comments and the bodies of the tags above, keeping line numbers."""
-    tags = "|".join(HIDDEN_TAGS)
+def clean_markup(c, hidden=HIDDEN_TAGS) -> Column:
+    """Mask comments and the bodies of the ``hidden`` tags, keeping line numbers."""
+    tags = "|".join(hidden)
     return mask_spans(
         mask_comments(c), f"(?i)<(?:{tags})(?:\\s[^>]*[^/>])?\\s*>", f"(?i)</(?:{tags})\\s*>"
     )

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgmill.operators import entities, links, ontology, pages, statements, titles, values
+from kgmill.operators import entities, links, ontology, pages, statements, templates, titles, values
 from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
 from kgmill.streaming import batch as feed_batch
@@ -340,3 +340,40 @@ def debounce_changes(spark: SparkSession, folder: str) -> DataFrame:
 def update_rates(spark: SparkSession, folder: str) -> DataFrame:
     (changes,) = _t(spark, folder, "edit_feed")
     return feed_batch.update_rates(changes)
+
+
+# Template calls
+
+def template_table(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ns = _t(spark, folder, "page_revisions", "ns_names")
+    return templates.template_table(rev, ns)
+
+
+def template_usage(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return templates.template_usage(rev, ws, ns)
+
+
+def template_stats(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ns = _t(spark, folder, "page_revisions", "ns_names")
+    return templates.template_stats(rev, ns)
+
+
+def infer_value_types(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ns, units = _t(spark, folder, "page_revisions", "ns_names", "unit_defs")
+    return templates.infer_value_types(rev, ns, units)
+
+
+def infobox_properties(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns, units = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names", "unit_defs")
+    return templates.infobox_properties(rev, ws, ns, units)
+
+
+def property_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return templates.property_definitions(rev, ws, ns)
+
+
+def citations(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return templates.citations(rev, ws, ns)

@@ -15,7 +15,7 @@ def page_properties(dump_lines: DataFrame) -> DataFrame:
     ids = F.regexp_extract_all("line", F.lit(TUPLE), 1)
     names = F.regexp_extract_all("line", F.lit(TUPLE), 2)
     return inserts.select("wiki", F.explode(F.arrays_zip(ids, names)).alias("t")).select(
-        "wiki", F.col("t.0").cast("bigint").alias("page_id"), F.col("t.1").alias("name")
+        "wiki", F.col("t.0").try_cast("bigint").alias("page_id"), F.col("t.1").alias("name")
     )
 
 
