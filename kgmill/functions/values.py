@@ -199,7 +199,7 @@ _ORDINAL = "^\\d+(?:st|nd|rd|th|e|er|re|ème|de|ste|\\.)$"
 _LINK = "\\[\\[[^\\[\\]]+\\]\\]"
 _LINK_LIST = f"^\\s*{_LINK}(?:\\s*(?:,|;|<br\\s*/?>|\\band\\b|\\bund\\b|\\bet\\b|\\ben\\b)?\\s*{_LINK})*\\s*$"
 _CURRENCY_FIRST = "^(\\p{Sc}|US\\$|[A-Z]{3})\\s*([-0-9.,\u00a0 ]*[0-9])\\s*(million|billion|Mio\\.|Mrd\\.)?$"
-_NUMBER_FIRST = "^([-\u2212]?[0-9][0-9.,\u00a0 \u202f]*?)\\s*((?:million|billion|Mio\\.|Mrd\\.)\\s+)?(\\S+)$"
+_NUMBER_FIRST = "^([-\u2212]?[0-9][0-9.,\u00a0 \u202f]*?)\\s*((?:million|billion|Mio\\.|Mrd\\.)\\s+)?([^\\d\\s]\\S*)$"
 SCALE_WORDS = {"million": 1e6, "billion": 1e9, "Mio.": 1e6, "Mrd.": 1e9}
 
 

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgmill.operators import entities, links, ontology, pages, statements, templates, titles, values
+from kgmill.operators import entities, facts, links, ontology, pages, statements, templates, titles, values
 from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
 from kgmill.streaming import batch as feed_batch
@@ -377,3 +377,45 @@ def property_definitions(spark: SparkSession, folder: str) -> DataFrame:
 def citations(spark: SparkSession, folder: str) -> DataFrame:
     rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
     return templates.citations(rev, ws, ns)
+
+
+# Facts from templates and typed values
+
+def page_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return facts.page_coordinates(rev, ws, ns)
+
+
+def person_data(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return facts.person_data(rev, ws, ns)
+
+
+def homepages(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return facts.homepages(rev, ws, ns)
+
+
+def topical_concepts(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return facts.topical_concepts(rev, ws, ns)
+
+
+def gallery_items(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return facts.gallery_items(rev, ws, ns)
+
+
+def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
+    (rev,) = _t(spark, folder, "page_revisions")
+    return values.normalize_dates(rev)
+
+
+def normalize_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    (rev,) = _t(spark, folder, "page_revisions")
+    return values.normalize_coordinates(rev)
+
+
+def normalize_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    rev, units = _t(spark, folder, "page_revisions", "unit_defs")
+    return values.normalize_quantities(rev, units)
