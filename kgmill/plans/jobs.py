@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgmill.operators import entities, facts, links, ontology, pages, statements, templates, titles, values
+from kgmill.operators import entities, facts, links, ontology, pages, quadsets, revisions, statements, templates, titles, values
 from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
 from kgmill.streaming import batch as feed_batch
@@ -419,3 +419,35 @@ def normalize_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_quantities(spark: SparkSession, folder: str) -> DataFrame:
     rev, units = _t(spark, folder, "page_revisions", "unit_defs")
     return values.normalize_quantities(rev, units)
+
+
+# Checks, set operations and serialisations of statements
+
+def check_type_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    lines, defs = _t(spark, folder, "statement_lines", "definition_pages")
+    return quadsets.check_type_consistency(lines, defs)
+
+
+def subtract_quads(spark: SparkSession, folder: str) -> DataFrame:
+    lines, defs = _t(spark, folder, "statement_lines", "definition_pages")
+    return quadsets.subtract_quads(lines, defs)
+
+
+def write_trix(spark: SparkSession, folder: str) -> DataFrame:
+    (lines,) = _t(spark, folder, "statement_lines")
+    return quadsets.write_trix(lines)
+
+
+def write_rdf_json(spark: SparkSession, folder: str) -> DataFrame:
+    (lines,) = _t(spark, folder, "statement_lines")
+    return quadsets.write_rdf_json(lines)
+
+
+def recode_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    lines, ws = _t(spark, folder, "statement_lines", "wiki_sites")
+    return quadsets.recode_dataset(lines, ws)
+
+
+def diff_quads(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return revisions.diff_quads(rev, ws, ns)
