@@ -17,6 +17,8 @@ from kgmill.functions.geo import parse_coordinates
 from kgmill.functions.iri import title_iri
 from kgmill.functions.statements import RDF_TYPE, XSD
 from kgmill.functions.values import date_lexical, parse_date, plain_text
+from kgmill.operators.links import resolved_internal_links
+from kgmill.operators.pages import disambiguation_flag
 from kgmill.operators.templates import CITATION_TEMPLATE, template_calls_of
 from kgmill.operators.titles import resolve_title_columns
 from kgmill.sources.dump import current_revisions
@@ -228,3 +230,35 @@ def gallery_items(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFra
         "wiki", "page_id", title_iri("resource_prefix", "title").alias("subject"),
         F.lit(ONTOLOGY + "galleryItem").alias("predicate"), F.col("iri").alias("value"),
     )
+
+
+DISAMBIGUATES = ONTOLOGY + "wikiPageDisambiguates"
+
+
+def _acronym(words) -> F.Column:
+    """Upper-cased first letters of the words of a title."""
+    parts = F.filter(F.split(words, "[\\s\\-_]+"), lambda w: F.length(w) > 0)
+    return F.upper(F.array_join(F.transform(parts, lambda w: F.substring(w, 1, 1)), ""))
+
+
+def disambiguation_links(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
+    """Links of disambiguation pages to the meanings they list.
+
+    The base title is the page title without a parenthesised suffix. A link
+    is kept when its target contains the base title, or when the target's
+    initials spell the base title (an acronym), both ignoring case.
+    """
+    with_dim = current_revisions(revisions).filter(F.col("ns") == 0).join(wiki_dim(wiki_sites), "wiki")
+    dab = with_dim.filter(disambiguation_flag(F.col("text"), F.col("disambiguation_templates"))).select(
+        "wiki", "page_id", "ns", "title", "text"
+    )
+    links = resolved_internal_links(dab, wiki_sites, ns_names).filter(
+        (F.col("target_wiki") == F.col("wiki")) & (F.col("target_ns") == 0)
+    )
+    base = F.lower(F.trim(F.regexp_replace("title", "\\s*\\([^()]*\\)\\s*$", "")))
+    keep = F.lower("target").contains(base) | (_acronym(F.col("target")) == F.upper(base))
+    prefixes = wiki_dim(wiki_sites).select("wiki", "resource_prefix")
+    return links.filter(keep & (F.length(base) > 0)).join(prefixes, "wiki").select(
+        "wiki", "page_id", title_iri("resource_prefix", "title").alias("subject"),
+        F.lit(DISAMBIGUATES).alias("predicate"), F.col("iri").alias("value"),
+    ).distinct()

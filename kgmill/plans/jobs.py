@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgmill.operators import entities, facts, links, ontology, pages, quadsets, revisions, statements, templates, titles, values
+from kgmill.operators import abstracts, entities, facts, links, ontology, pages, quadsets, revisions, statements, templates, titles, values
 from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
 from kgmill.streaming import batch as feed_batch
@@ -451,3 +451,20 @@ def recode_dataset(spark: SparkSession, folder: str) -> DataFrame:
 def diff_quads(spark: SparkSession, folder: str) -> DataFrame:
     rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
     return revisions.diff_quads(rev, ws, ns)
+
+
+# Abstracts and disambiguations
+
+def long_abstracts(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws = _t(spark, folder, "page_revisions", "wiki_sites")
+    return abstracts.long_abstracts(rev, ws)
+
+
+def short_abstracts(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws = _t(spark, folder, "page_revisions", "wiki_sites")
+    return abstracts.short_abstracts(rev, ws)
+
+
+def disambiguation_links(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return facts.disambiguation_links(rev, ws, ns)
