@@ -18,7 +18,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 2
 WALK_STEPS = 4
 
 
@@ -55,8 +55,8 @@ def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     A step or round that ends no chain proves the rest never end: they lie
     in a cycle or lead into one, and are returned with ``cyclic`` true and a
     null target. Rounds are cached and filled by their statistics query;
-    every fourth is a reliable checkpoint, bounding the lineage a lost
-    executor would replay.
+    every second is a reliable checkpoint, bounding both the lineage a lost
+    executor would replay and the plan, which doubles with each round.
     """
     nxt = edges.filter(F.col("source").isNotNull() & F.col("target").isNotNull()).groupBy("source").agg(
         F.min("target").alias("target")

@@ -22,6 +22,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.ui.retainedExecutions", "50")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
