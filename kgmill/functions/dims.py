@@ -30,6 +30,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
     return F.broadcast(df.cache())
 
 
+_DERIVED: dict = {}
+
+
+def derived_dimension(name: str, source: DataFrame, build, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """``build(source)`` computed once per session and input plan, kept as a bounded broadcast.
+
+    For small tables derived from fixed inputs (the class closure, the
+    mapping rules) that several jobs of one run need: the derivation runs
+    once, later jobs read the cached result.
+    """
+    key = (source.sparkSession.sparkContext.applicationId, name, source.semanticHash(), max_rows)
+    if key not in _DERIVED:
+        _DERIVED[key] = bounded_broadcast(build(source), max_rows)
+    return _DERIVED[key]
+
+
 def wiki_dim(wiki_sites: DataFrame) -> DataFrame:
     """One row per wiki with its prefixes and language code."""
     return bounded_broadcast(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgmill.functions.dims import bounded_broadcast
+from kgmill.functions.dims import bounded_broadcast, derived_dimension
 from kgmill.functions.statements import RDF_TYPE
 from kgmill.operators.graph import transitive_pairs
 from kgmill.sources.ontology import read_ontology_classes
@@ -36,7 +36,12 @@ def infer_types(lines: DataFrame, definitions: DataFrame) -> DataFrame:
     declared = accepted_quads(lines).filter((F.col("predicate") == RDF_TYPE) & F.col("datatype").isNull()).select(
         "subject", class_name(F.col("value")).alias("class")
     ).distinct()
-    closure = bounded_broadcast(class_closure(read_ontology_classes(definitions)))
+    closure = ontology_closure(definitions)
     reached = declared.join(closure, "class").select("subject", F.col("ancestor").alias("class"), F.lit(False).alias("direct"))
     both = declared.withColumn("direct", F.lit(True)).unionByName(reached)
     return both.groupBy("subject", "class").agg(F.max("direct").alias("direct"))
+
+
+def ontology_closure(definitions: DataFrame) -> DataFrame:
+    """:func:`class_closure` of the ontology's definition pages, derived once per session."""
+    return derived_dimension("class_closure", definitions, lambda d: class_closure(read_ontology_classes(d)))

@@ -15,7 +15,7 @@ from kgmill.functions.dims import bounded_broadcast, wiki_dim
 from kgmill.functions.iri import iri_to_uri
 from kgmill.functions.statements import RDF_LANGSTRING, RDF_TYPE, XSD_STRING
 from kgmill.functions.text import percent_decode
-from kgmill.operators.ontology import class_closure, class_name
+from kgmill.operators.ontology import class_name, ontology_closure
 from kgmill.operators.statements import IDENTITY, file_wiki
 from kgmill.sources.ontology import read_ontology_classes, read_ontology_properties
 from kgmill.sources.statements import accepted_quads
@@ -24,7 +24,7 @@ from kgmill.sources.statements import accepted_quads
 def _class_tables(definitions: DataFrame):
     """``(class, ancestor)`` reflexive closure and the full disjointness relation of classes."""
     edges = read_ontology_classes(definitions)
-    closure = class_closure(edges)
+    closure = ontology_closure(definitions)
     classes = edges.select(F.col("class")).union(edges.select(F.col("related").alias("class"))).distinct()
     reflexive = closure.unionByName(classes.select("class", F.col("class").alias("ancestor"))).distinct()
     declared = edges.filter(F.col("kind") == "disjoint").select(F.col("class").alias("a"), F.col("related").alias("b"))

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgmill.operators import abstracts, entities, facts, links, ontology, pages, quadsets, revisions, statements, templates, titles, values
+from kgmill.operators import abstracts, entities, facts, links, mappings, ontology, pages, quadsets, revisions, statements, templates, titles, values
 from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
 from kgmill.streaming import batch as feed_batch
@@ -468,3 +468,54 @@ def short_abstracts(spark: SparkSession, folder: str) -> DataFrame:
 def disambiguation_links(spark: SparkSession, folder: str) -> DataFrame:
     rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
     return facts.disambiguation_links(rev, ws, ns)
+
+
+# Mapping rules and mapping-based extraction
+
+def read_mapping_rules(spark: SparkSession, folder: str) -> DataFrame:
+    from kgmill.sources.mappings import read_mapping_rules as read_rules
+
+    (defs,) = _t(spark, folder, "definition_pages")
+    return read_rules(defs)
+
+
+def map_templates(spark: SparkSession, folder: str) -> DataFrame:
+    rev, defs, ws, ns = _t(spark, folder, "page_revisions", "definition_pages", "wiki_sites", "ns_names")
+    return mappings.map_templates(rev, defs, ws, ns)
+
+
+def map_properties(spark: SparkSession, folder: str) -> DataFrame:
+    rev, defs, ws, ns, units = _t(spark, folder, "page_revisions", "definition_pages", "wiki_sites", "ns_names", "unit_defs")
+    return mappings.map_properties(rev, defs, ws, ns, units)
+
+
+def map_conditional(spark: SparkSession, folder: str) -> DataFrame:
+    rev, defs, ws, ns = _t(spark, folder, "page_revisions", "definition_pages", "wiki_sites", "ns_names")
+    inst = mappings.mapped_instances(rev, defs, ws, ns)
+    return inst.filter(inst["case_no"].isNotNull()).select("wiki", "page_id", "no", "template", "case_no", "class", "subject")
+
+
+def map_constants(spark: SparkSession, folder: str) -> DataFrame:
+    rev, defs, ws, ns = _t(spark, folder, "page_revisions", "definition_pages", "wiki_sites", "ns_names")
+    return mappings.map_constants(rev, defs, ws, ns)
+
+
+def map_date_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    rev, defs, ws, ns = _t(spark, folder, "page_revisions", "definition_pages", "wiki_sites", "ns_names")
+    return mappings.map_date_intervals(rev, defs, ws, ns)
+
+
+def map_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    rev, defs, ws, ns = _t(spark, folder, "page_revisions", "definition_pages", "wiki_sites", "ns_names")
+    return mappings.map_coordinates(rev, defs, ws, ns)
+
+
+def map_sums(spark: SparkSession, folder: str) -> DataFrame:
+    rev, defs, ws, ns = _t(spark, folder, "page_revisions", "definition_pages", "wiki_sites", "ns_names")
+    return mappings.map_sums(rev, defs, ws, ns)
+
+
+def mint_node_iris(spark: SparkSession, folder: str) -> DataFrame:
+    rev, defs, ws, ns = _t(spark, folder, "page_revisions", "definition_pages", "wiki_sites", "ns_names")
+    inst = mappings.mapped_instances(rev, defs, ws, ns)
+    return inst.filter(inst["subject"].contains("__")).select("wiki", "page_id", "no", "template", "class", "subject")
