@@ -20,6 +20,7 @@ from kgmill.functions.values import date_lexical, parse_date, parse_locale_numbe
 from kgmill.operators.ontology import ontology_closure
 from kgmill.operators.templates import template_calls_of
 from kgmill.operators.titles import resolve_title_columns
+from kgmill.session import reliable_checkpoint
 from kgmill.sources.dump import current_revisions
 from kgmill.sources.mappings import read_mapping_rules
 from kgmill.sources.ontology import read_ontology_properties
@@ -64,22 +65,23 @@ def _condition_holds(args: Column, condition: Column) -> Column:
 
 
 def choose_class(calls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The class rule that applies to each call of a mapped template.
+    """The class rule that applies to each call of a mapped template, with the call's columns.
 
     A plain template mapping always applies. For a conditional mapping the
     first case whose test holds applies; tests (``isSet``, ``equals``,
     ``contains``, ``otherwise``) look at the trimmed lower-case argument
     text, and a call with no true case is unmapped. Both kinds come from
-    one broadcast join, so the calls are read once.
+    one broadcast join and one aggregation, so the calls are read once.
     """
     class_rules = F.broadcast(rules.filter(F.col("kind") == "template").select("wiki", "template", "case_no", "condition", "class"))
     joined = calls.join(class_rules, ["wiki", "template"])
     holds = F.col("condition").isNull() | _condition_holds(F.col("args"), F.col("condition"))
     order = F.coalesce(F.col("case_no"), F.lit(0))
+    carried = [c for c in calls.columns if c not in ("wiki", "page_id", "no")]
     chosen = joined.filter(holds).groupBy("wiki", "page_id", "no").agg(
-        F.min_by(F.struct("class", "case_no"), order).alias("_c")
+        F.min_by(F.struct("class", "case_no", *carried), order).alias("_c")
     )
-    return chosen.select("wiki", "page_id", "no", F.col("_c.class").alias("class"), F.col("_c.case_no").alias("case_no"))
+    return chosen.select("wiki", "page_id", "no", *[F.col(f"_c.{c}").alias(c) for c in ("class", "case_no", *carried)])
 
 
 def mapped_instances(revisions: DataFrame, definitions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
@@ -89,7 +91,9 @@ def mapped_instances(revisions: DataFrame, definitions: DataFrame, wiki_sites: D
     The first mapped call of a page describes the page itself. A later one
     shares that subject when one class is an ancestor of the other,
     otherwise it gets a minted child IRI. A mapped call nested in another
-    mapped call is not visited.
+    mapped call is not visited. The mapped calls and the result are
+    checkpointed: both are far smaller than the pages, and every mapping
+    job reads them more than once.
     """
     rules = derived_dimension("mapping_rules", definitions, read_mapping_rules)
     pages = current_revisions(revisions).filter((F.col("ns") == 0) & F.col("redirect_title").isNull())
@@ -97,9 +101,7 @@ def mapped_instances(revisions: DataFrame, definitions: DataFrame, wiki_sites: D
         "wiki", "page_id", "title", "no", "parent", "template", "args"
     )
     templates = F.broadcast(rules.filter(F.col("kind") == "template").select("wiki", "template").distinct())
-    calls = calls.join(templates, ["wiki", "template"], "left_semi")
-    chosen = choose_class(calls.select("wiki", "page_id", "no", "template", "args"), rules)
-    mapped = calls.join(chosen, ["wiki", "page_id", "no"])
+    mapped = reliable_checkpoint(choose_class(calls.join(templates, ["wiki", "template"], "left_semi"), rules))
     outer = mapped.alias("m").join(
         mapped.select(F.col("wiki").alias("_w"), F.col("page_id").alias("_p"), F.col("no").alias("_n")),
         (F.col("_w") == F.col("m.wiki")) & (F.col("_p") == F.col("m.page_id")) & (F.col("_n") == F.col("m.parent")),
@@ -119,7 +121,7 @@ def mapped_instances(revisions: DataFrame, definitions: DataFrame, wiki_sites: D
     own = with_base.filter(F.col("_shares")).withColumn("subject", F.col("base"))
     minted = mint_node_iris(with_base.filter(~F.col("_shares")), "base", "template", "no").withColumn("subject", F.col("iri"))
     cols = ["wiki", "page_id", "no", "template", "class", "case_no", "subject", "args"]
-    return own.select(*cols).unionByName(minted.select(*cols))
+    return reliable_checkpoint(own.select(*cols).unionByName(minted.select(*cols)))
 
 
 def map_templates(revisions: DataFrame, definitions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:

@@ -60,3 +60,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def reliable_checkpoint(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Cuts the lineage (a lost executor recomputes from the files, not from
+    the source) and the plan, so later joins that use the result twice do
+    not repeat the work behind it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
