@@ -18,7 +18,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-CHECKPOINT_EVERY = 2
+CHECKPOINT_EVERY = 1
 WALK_STEPS = 4
 
 
@@ -54,9 +54,9 @@ def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     pointer doubling takes over and needs only logarithmically many rounds.
     A step or round that ends no chain proves the rest never end: they lie
     in a cycle or lead into one, and are returned with ``cyclic`` true and a
-    null target. Rounds are cached and filled by their statistics query;
-    every second is a reliable checkpoint, bounding both the lineage a lost
-    executor would replay and the plan, which doubles with each round.
+    null target. The walk and every doubling round end in a reliable
+    checkpoint, bounding both the lineage a lost executor would replay and
+    the plan, which would otherwise double with each round.
     """
     nxt = edges.filter(F.col("source").isNotNull() & F.col("target").isNotNull()).groupBy("source").agg(
         F.min("target").alias("target")
@@ -70,7 +70,7 @@ def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     for step in range(1, WALK_STEPS + 1):
         state = _walk_step(state, successors, step)
-    state = state.persist()
+    state = _checkpoint(state)
     stats = state.agg(
         F.count_if(~F.col("done")).alias("open"), F.count_if(F.col("round") == WALK_STEPS).alias("new")
     ).first()

@@ -15,25 +15,33 @@ from kgmill.functions.iri import title_iri
 from kgmill.operators.links import CONTENT_NAMESPACES, category_links, page_links_of
 from kgmill.operators.pages import page_labels
 from kgmill.functions.statements import RDFS_LABEL
+from kgmill.session import reliable_checkpoint
 
 DCT_SUBJECT = "http://purl.org/dc/terms/subject"
 STATEMENT_KEY = ["wiki", "page_id", "extractor", "subject", "predicate", "value"]
 
 
-def previous_and_current(revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The last and second-to-last revision in file order of every page that has both."""
-    keys = ["wiki", "page_id", "file_pos"]
-    last = revisions.groupBy("wiki", "page_id").agg(F.max("file_pos").alias("_last"))
+def revision_pairs(revisions: DataFrame) -> DataFrame:
+    """``wiki, page_id, cur_pos, prev_pos, same``: the last two revisions of every page that has two.
+
+    ``same`` is true when both texts have the same SHA-256. The table holds
+    keys and a flag only, far smaller than the pages, and is checkpointed so
+    the jobs reading it twice do not repeat the aggregations.
+    """
+    last = revisions.groupBy("wiki", "page_id").agg(F.max("file_pos").alias("cur_pos"))
     earlier = revisions.select("wiki", "page_id", "file_pos").join(last, ["wiki", "page_id"]).filter(
-        F.col("file_pos") < F.col("_last")
+        F.col("file_pos") < F.col("cur_pos")
     )
-    before = earlier.groupBy("wiki", "page_id").agg(F.max("file_pos").alias("file_pos"))
-    current = revisions.join(
-        last.join(before.select("wiki", "page_id"), ["wiki", "page_id"], "left_semi").withColumnRenamed("_last", "file_pos"),
-        keys, "left_semi",
-    ).dropDuplicates(keys)
-    previous = revisions.join(before, keys, "left_semi").dropDuplicates(keys)
-    return previous, current
+    pairs = earlier.groupBy("wiki", "page_id", "cur_pos").agg(F.max("file_pos").alias("prev_pos"))
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
+    hashed = revisions.select("wiki", "page_id", "file_pos", digest.alias("_h"))
+    cur_h = hashed.select("wiki", "page_id", F.col("file_pos").alias("cur_pos"), F.col("_h").alias("_ch"))
+    prev_h = hashed.select("wiki", "page_id", F.col("file_pos").alias("prev_pos"), F.col("_h").alias("_ph"))
+    keyed = pairs.join(cur_h, ["wiki", "page_id", "cur_pos"]).join(prev_h, ["wiki", "page_id", "prev_pos"])
+    flagged = keyed.groupBy("wiki", "page_id", "cur_pos", "prev_pos").agg(
+        F.bool_and(F.col("_ch") == F.col("_ph")).alias("same")
+    )
+    return reliable_checkpoint(flagged)
 
 
 def extract_for_diff(pages: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
@@ -69,15 +77,20 @@ def diff_quads(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame)
     Pages whose two revisions have equal text (same content hash) are not
     extracted twice: all their current statements are unchanged.
     """
-    previous, current = previous_and_current(revisions)
-    hashes = previous.select("wiki", "page_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("_h"))
-    current = current.join(hashes, ["wiki", "page_id"]).withColumn(
-        "_same", F.col("_h") == F.sha2(F.coalesce("text", F.lit("")), 256)
-    )
-    changed = current.filter(~F.col("_same")).select("wiki", "page_id")
-    new = extract_for_diff(current.drop("_h", "_same"), wiki_sites, ns_names).join(
-        current.select("wiki", "page_id", "_same"), ["wiki", "page_id"]
+    pairs = revision_pairs(revisions)
+    keys = ["wiki", "page_id", "file_pos"]
+    current = revisions.join(pairs.select("wiki", "page_id", F.col("cur_pos").alias("file_pos"), "same"), keys).dropDuplicates(keys)
+    changed = pairs.filter(~F.col("same")).select("wiki", "page_id", F.col("prev_pos").alias("file_pos"))
+    previous = revisions.join(changed, keys, "left_semi").dropDuplicates(keys)
+    new = extract_for_diff(current, wiki_sites, ns_names)
+    old = extract_for_diff(previous, wiki_sites, ns_names)
+    flags = pairs.select("wiki", "page_id", "same")
+    both = old.select(*STATEMENT_KEY, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+        new.select(*STATEMENT_KEY, F.lit(0).alias("_old"), F.lit(1).alias("_new"))
+    ).join(flags, ["wiki", "page_id"])
+    seen = both.groupBy(*STATEMENT_KEY, "same").agg(F.max("_old").alias("_o"), F.max("_new").alias("_n"))
+    status = (
+        F.when(F.col("same") | ((F.col("_o") == 1) & (F.col("_n") == 1)), "unchanged")
+        .when(F.col("_n") == 1, "added").otherwise("removed")
     )
-    unchanged = new.filter(F.col("_same")).select(*STATEMENT_KEY).distinct().withColumn("status", F.lit("unchanged"))
-    old = extract_for_diff(previous.join(changed, ["wiki", "page_id"], "left_semi"), wiki_sites, ns_names)
-    return diff_statements(old, new.filter(~F.col("_same")).drop("_same")).unionByName(unchanged)
+    return seen.select(*STATEMENT_KEY, status.alias("status"))

@@ -205,32 +205,30 @@ def infobox_properties(revisions: DataFrame, wiki_sites: DataFrame, ns_names: Da
     typed = value_kind(args, "raw", "wiki", _unit_labels(unit_defs)).join(wiki_dim(wiki_sites), "wiki")
     subject = title_iri("resource_prefix", "title")
     predicate = F.concat(F.col("property_prefix"), camel_key(F.col("key")))
+    targets = F.regexp_extract_all("raw", F.lit("\\[\\[([^\\[\\]|]*)(?:\\|[^\\[\\]]*)?\\]\\]"), 1)
     base = typed.select(
         "wiki", "page_id", "template", "line", "kind", "raw", "parsed", "unit", "iso_code", "property_prefix",
         subject.alias("subject"), predicate.alias("predicate"),
-    ).filter(F.length(F.col("predicate")) > F.length(F.col("property_prefix")))
-    links = base.filter(F.col("kind") == "link_list").select(
-        "wiki", "page_id", "template", "line", "subject", "predicate",
-        F.explode(F.regexp_extract_all("raw", F.lit("\\[\\[([^\\[\\]|]*)(?:\\|[^\\[\\]]*)?\\]\\]"), 1)).alias("_target"),
-    )
-    resolved = resolve_title_columns(links, "_target", wiki_sites, ns_names).select(
-        "wiki", "page_id", "template", "line", "subject", "predicate", F.col("iri").alias("value"),
-        F.lit(None).cast("string").alias("datatype"), F.lit(None).cast("string").alias("language"),
-    ).filter(F.col("value").isNotNull() & (F.length("target") > 0))
+        F.explode(F.when(F.col("kind") == "link_list", targets).otherwise(F.array(F.lit(None).cast("string")))).alias("_target"),
+    ).filter(F.col("predicate") != F.col("property_prefix"))
+    # One pass: link lists are resolved by left joins; other rows pass the joins untouched.
+    resolved = resolve_title_columns(base, "_target", wiki_sites, ns_names)
     datatype = (
         F.when(F.col("kind") == "integer", F.lit(XSD + "integer"))
         .when(F.col("kind") == "double", F.lit(XSD + "double"))
         .when(F.col("kind") == "date", F.lit(XSD + "date"))
         .when(F.col("kind") == "quantity", F.concat(F.lit(ONTOLOGY), F.col("unit")))
     )
-    text = plain_text(F.col("raw"))
-    literals = base.filter(F.col("kind") != "link_list").select(
-        "wiki", "page_id", "template", "line", "subject", "predicate",
-        F.when(datatype.isNotNull(), F.col("parsed")).otherwise(text).alias("value"),
-        datatype.alias("datatype"),
-        F.when(datatype.isNull(), F.col("iso_code")).alias("language"),
-    ).filter(F.length("value") > 0)
-    return literals.unionByName(resolved)
+    is_link = F.col("kind") == "link_list"
+    value = F.when(is_link, F.when(F.length("target") > 0, F.col("iri"))).when(datatype.isNotNull(), F.col("parsed")).otherwise(
+        plain_text(F.col("raw"))
+    )
+    out = resolved.select(
+        "wiki", "page_id", "template", "line", "subject", "predicate", value.alias("value"),
+        F.when(~is_link, datatype).alias("datatype"),
+        F.when(~is_link & datatype.isNull(), F.col("iso_code")).alias("language"),
+    )
+    return out.filter(F.length("value") > 0)
 
 
 def property_definitions(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Statement set operations, checks and serialisations against brute force and round trips."""
 
+import datetime as dt
 import json
 import random
 import uuid
@@ -109,3 +110,32 @@ def test_type_consistency_flags_disjoint_ends_only(spark):
     df = spark.createDataFrame([(i, f, line) for i, (f, line) in enumerate(zip(files, lines))], "line_id bigint, file string, line string")
     got = {(r.subject[len(R):], r.value[len(R):]): (r.subject_disjoint, r.object_disjoint) for r in check_type_consistency(df, defs).collect()}
     assert got == {("v", "a"): (True, True), ("u", "a"): (False, True)}
+
+
+def test_diff_quads_between_last_two_revisions(spark):
+    from kgmill.operators.revisions import diff_quads
+    from tests.test_facts import REV_SCHEMA, WIKI_SCHEMA, WIKI_SITES, NS_NAMES
+
+    ts = dt.datetime(2024, 1, 1)
+
+    def rev(pos, pid, title, text):
+        return (pos, "en", pid, 0, title, None, ts, 1, "u", text, "text/x-wiki", "f", pos)
+
+    rows = [
+        rev(1, 1, "A", "[[Old]] [[Kept]]"), rev(2, 1, "A", "[[Kept]] [[New]] [[Category:C]]"),
+        rev(3, 2, "B", "[[Same]]"), rev(4, 2, "B", "[[Same]]"),
+        rev(5, 3, "Only", "[[One]]"),
+        rev(6, 1, "A", "[[Kept]] [[New]] [[Category:C]]"),
+        rev(7, 4, "D", "[[Old]] [[Kept]]"), rev(8, 4, "D", "[[Kept]] [[New]]"),
+    ]
+    got = {(r.page_id, r.extractor, r.value.rsplit("/", 1)[-1] if r.value else None, r.status) for r in diff_quads(
+        spark.createDataFrame(rows, REV_SCHEMA), spark.createDataFrame(WIKI_SITES, WIKI_SCHEMA),
+        spark.createDataFrame(NS_NAMES, "wiki string, ns int, name string, is_canonical boolean"),
+    ).collect()}
+    assert (1, "page_links", "Kept", "unchanged") in got
+    assert (2, "page_links", "Same", "unchanged") in got and (2, "labels", "B", "unchanged") in got
+    assert not any(p == 3 for p, _, _, _ in got)
+    assert {(v, s) for p, e, v, s in got if p == 1 and e == "page_links"} == {
+        ("Kept", "unchanged"), ("New", "unchanged"), ("Category:C", "unchanged")}
+    assert {(v, s) for p, e, v, s in got if p == 4 and e == "page_links"} == {
+        ("Old", "removed"), ("Kept", "unchanged"), ("New", "added")}
