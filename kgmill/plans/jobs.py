@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kgmill.operators import abstracts, entities, facts, links, mappings, ontology, pages, quadsets, revisions, statements, templates, titles, values
 from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
+from kgmill.plans import runs
 from kgmill.streaming import batch as feed_batch
 from kgmill.streaming import feed
 from kgmill.sources import dump
@@ -519,3 +520,36 @@ def mint_node_iris(spark: SparkSession, folder: str) -> DataFrame:
     rev, defs, ws, ns = _t(spark, folder, "page_revisions", "definition_pages", "wiki_sites", "ns_names")
     inst = mappings.mapped_instances(rev, defs, ws, ns)
     return inst.filter(inst["subject"].contains("__")).select("wiki", "page_id", "no", "template", "class", "subject")
+
+
+# Whole runs
+
+def batch_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns, defs, units = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names", "definition_pages", "unit_defs")
+    return runs.batch_extraction(spark, rev, ws, ns, defs, units)
+
+
+def write_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    from kgmill.session import scratch_path
+
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    path = scratch_path(spark, "datasets")
+    chosen = runs.as_statements(pages.page_labels(rev, ws)).unionByName(
+        runs.as_statements(links.page_links(rev, ws, ns), "page_links", value="object"))
+    runs.write_datasets(chosen, path, datasets=("labels", "page_links"), formats=("nt", "json"))
+    return runs.written_summary(spark, path, ("nt", "json"))
+
+
+def extraction_report(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return runs.extraction_report(rev, ws, ns)
+
+
+def statement_post_processing(spark: SparkSession, folder: str) -> DataFrame:
+    lines, defs, ws = _t(spark, folder, "statement_lines", "definition_pages", "wiki_sites")
+    return runs.statement_post_processing(spark, lines, defs, ws)
+
+
+def entity_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    docs, ws = _t(spark, folder, "entity_docs", "wiki_sites")
+    return runs.entity_extraction(spark, docs, ws)
