@@ -22,12 +22,11 @@ from kgmill.sources.entities import ENTITY_BASE
 from kgmill.sources.statements import accepted_quads
 
 STATEMENT = ["wiki", "page_id", "dataset", "subject", "predicate", "value", "datatype", "language"]
-NONE = F.lit(None).cast("string")
 
 
 def as_statements(df: DataFrame, dataset: str | None = None, value: str = "value") -> DataFrame:
     """An extractor's output in the common statement layout; missing columns are null."""
-    cols = {c: (F.col(c) if c in df.columns else NONE) for c in STATEMENT}
+    cols = {c: (F.col(c) if c in df.columns else F.lit(None).cast("string")) for c in STATEMENT}
     cols["page_id"] = F.col("page_id").cast("bigint") if "page_id" in df.columns else F.lit(None).cast("bigint")
     cols["value"] = F.col(value)
     if dataset is not None:
