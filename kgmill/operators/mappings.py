@@ -344,3 +344,46 @@ def map_sums(revisions: DataFrame, definitions: DataFrame, wiki_sites: DataFrame
         "wiki", "page_id", "subject", F.concat(F.lit(ONTOLOGY), F.col("_p")).alias("predicate"),
         (F.col("_a") + F.col("_b")).cast("string").alias("value"), F.lit(XSD + "double").alias("datatype"),
     )
+
+
+def mapping_coverage(revisions: DataFrame, definitions: DataFrame, ns_names: DataFrame) -> DataFrame:
+    """Mapped share of templates and of their properties, plain and weighted by use.
+
+    Rows per template (``level = 'template'``), per wiki (``'wiki'``) and
+    overall (``'all'``), from one aggregation with rollup. A template is
+    mapped when a class rule names it; a property (argument key) when a
+    rule of its template reads it. Plain shares count distinct templates
+    or (template, key) pairs; weighted shares count calls or uses.
+    """
+    rules = derived_dimension("mapping_rules", definitions, read_mapping_rules)
+    mapped_templates = rules.filter(F.col("kind") == "template").select("wiki", "template").distinct().withColumn("_tm", F.lit(True))
+    read_keys = rules.filter(F.col("kind") != "template").select(
+        "wiki", "template", F.explode(F.map_values(F.map_filter("params", lambda k, v: k.startswith("templateProperty")))).alias("key")
+    ).union(rules.filter(F.col("kind") == "coordinates").select(
+        "wiki", "template", F.explode(F.map_values("params")).alias("key"))).distinct().withColumn("_km", F.lit(True))
+    pages = current_revisions(revisions).filter(F.col("ns") == 0)
+    calls = template_calls_of(pages, ns_names).filter(~F.col("parser_function"))
+    per_key = calls.select("wiki", "template", F.explode(F.array_distinct(F.transform("args", lambda a: a["key"]))).alias("key")).groupBy(
+        "wiki", "template", "key").agg(F.count("*").alias("key_uses"))
+    per_template = calls.groupBy("wiki", "template").agg(F.count("*").alias("uses"))
+    keys = per_key.join(F.broadcast(read_keys), ["wiki", "template", "key"], "left").groupBy("wiki", "template").agg(
+        F.count("*").alias("properties"), F.count_if(F.col("_km").isNotNull()).alias("mapped_properties"),
+        F.sum("key_uses").alias("property_uses"), F.sum(F.when(F.col("_km").isNotNull(), F.col("key_uses")).otherwise(0)).alias("mapped_property_uses"),
+    )
+    t = per_template.join(keys, ["wiki", "template"], "left").join(F.broadcast(mapped_templates), ["wiki", "template"], "left")
+    t = t.withColumn("_mapped", F.col("_tm").isNotNull())
+    agg = t.rollup("wiki", "template").agg(
+        F.count("*").alias("templates"), F.count_if("_mapped").alias("mapped_templates"),
+        F.sum("uses").alias("uses"), F.sum(F.when(F.col("_mapped"), F.col("uses")).otherwise(0)).alias("mapped_uses"),
+        F.sum(F.coalesce("properties", F.lit(0))).alias("properties"), F.sum(F.coalesce("mapped_properties", F.lit(0))).alias("mapped_properties"),
+        F.sum(F.coalesce("property_uses", F.lit(0))).alias("property_uses"),
+        F.sum(F.coalesce("mapped_property_uses", F.lit(0))).alias("mapped_property_uses"),
+    )
+    level = F.when(F.col("template").isNotNull(), "template").when(F.col("wiki").isNotNull(), "wiki").otherwise("all")
+    return agg.select(
+        level.alias("level"), "wiki", "template", "templates", "uses",
+        F.try_divide(F.col("mapped_templates"), F.col("templates")).alias("template_share"),
+        F.try_divide(F.col("mapped_uses"), F.col("uses")).alias("template_share_weighted"),
+        F.try_divide(F.col("mapped_properties"), F.col("properties")).alias("property_share"),
+        F.try_divide(F.col("mapped_property_uses"), F.col("property_uses")).alias("property_share_weighted"),
+    )

@@ -18,6 +18,7 @@ from kgmill.functions.statements import RDF_TYPE, RDFS_LABEL, XSD
 from kgmill.functions.templates import template_calls, template_name
 from kgmill.functions.text import clean_markup, collapse_spaces, upper_first
 from kgmill.functions.values import camel_key, plain_text, value_kind
+from kgmill.operators.graph import closed_map, resolve_chains
 from kgmill.operators.titles import resolve_title_columns
 from kgmill.sources.dump import current_revisions
 
@@ -298,3 +299,31 @@ def citations(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame)
         title_iri("resource_prefix", "title").alias("value"),
     )
     return fields.unionByName(edges).distinct()
+
+
+def template_redirects(revisions: DataFrame) -> DataFrame:
+    """``(wiki, source, target)`` template names of redirecting template pages."""
+    cur = current_revisions(revisions).filter((F.col("ns") == 10) & F.col("redirect_title").isNotNull())
+
+    def after_colon(c):
+        return template_name(F.col(c).substr(F.instr(c, ":") + 1, F.lit(1 << 30)))
+
+    return cur.select("wiki", after_colon("title").alias("source"), after_colon("redirect_title").alias("target"))
+
+
+def resolve_template_aliases(revisions: DataFrame, ns_names: DataFrame) -> DataFrame:
+    """Template calls of current pages with each name replaced by the end of its redirect chain.
+
+    Chains are closed with pointer doubling over the redirect edges of each
+    wiki; a name inside or leading into a cycle is kept as written.
+    """
+    edges = template_redirects(revisions).select(
+        F.concat_ws("\u0000", "wiki", "source").alias("source"), F.concat_ws("\u0000", "wiki", "target").alias("target")
+    )
+    closed = closed_map(resolve_chains(edges)).select(F.col("source").alias("_k"), F.col("target").alias("_end"))
+    calls = template_calls_of(current_revisions(revisions).filter(F.col("ns") != 10), ns_names).filter(~F.col("parser_function"))
+    keyed = calls.select("wiki", "page_id", "no", "template", F.concat_ws("\u0000", "wiki", "template").alias("_k"))
+    return keyed.join(closed, "_k", "left").select(
+        "wiki", "page_id", "no", "template",
+        F.coalesce(F.substring_index("_end", "\u0000", -1), F.col("template")).alias("resolved_template"),
+    )

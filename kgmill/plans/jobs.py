@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgmill.operators import abstracts, entities, facts, links, mappings, ontology, pages, quadsets, revisions, statements, templates, titles, values
+from kgmill.operators import abstracts, entities, facts, linking, links, mappings, ontology, pages, quadsets, revisions, statements, templates, titles, values
 from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
 from kgmill.plans import runs
@@ -553,3 +553,25 @@ def statement_post_processing(spark: SparkSession, folder: str) -> DataFrame:
 def entity_extraction(spark: SparkSession, folder: str) -> DataFrame:
     docs, ws = _t(spark, folder, "entity_docs", "wiki_sites")
     return runs.entity_extraction(spark, docs, ws)
+
+
+# Links to other graphs, template aliases and mapping coverage
+
+def link_by_page_id(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, props = _t(spark, folder, "page_revisions", "wiki_sites", "pageprops_dump")
+    return linking.link_by_page_id(rev, ws, props)
+
+
+def collection_links(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, props = _t(spark, folder, "page_revisions", "wiki_sites", "pageprops_dump")
+    return linking.collection_links(rev, ws, props)
+
+
+def resolve_template_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ns = _t(spark, folder, "page_revisions", "ns_names")
+    return templates.resolve_template_aliases(rev, ns)
+
+
+def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    rev, defs, ns = _t(spark, folder, "page_revisions", "definition_pages", "ns_names")
+    return mappings.mapping_coverage(rev, defs, ns)
