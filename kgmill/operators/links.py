@@ -292,10 +292,16 @@ def link_counts(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame
     resolved = links.join(rmap, F.col("object") == F.col("_src"), "left").select(
         "wiki", "page_id", "subject", F.coalesce("_end", "object").alias("object")
     )
-    inbound = resolved.groupBy("wiki", "object").agg(F.count("*").alias("links")).join(
+    # One aggregation with two grouping sets: in-links per target (grouping id 3: page_id and
+    # subject rolled up) and out-links per source page (id 4: object rolled up). Both branches
+    # read the same shuffle, which the planner reuses.
+    counted = resolved.groupingSets(
+        [["wiki", "object"], ["wiki", "page_id", "subject"]], "wiki", "object", "page_id", "subject"
+    ).agg(F.count("*").alias("links"), F.grouping_id().alias("_g"))
+    inbound = counted.filter(F.col("_g") == 3).select("wiki", "object", "links").join(
         page_iris.select("wiki", F.col("iri").alias("object")), ["wiki", "object"], "left_semi"
     ).select("wiki", F.col("object").alias("resource"), F.lit("in").alias("direction"), "links")
-    outbound = resolved.groupBy("wiki", "page_id", "subject").agg(F.count("*").alias("links")).join(
+    outbound = counted.filter(F.col("_g") == 4).select("wiki", "page_id", "subject", "links").join(
         page_iris.filter(~F.col("is_redirect")).select("wiki", "page_id"), ["wiki", "page_id"], "left_semi"
     ).select("wiki", F.col("subject").alias("resource"), F.lit("out").alias("direction"), "links")
     return inbound.unionByName(outbound).orderBy("direction", F.desc("links"), "resource")
