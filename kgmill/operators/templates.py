@@ -36,17 +36,28 @@ CONTENT_NAMESPACES = (0, 6, 10, 14)
 VERBATIM_TAGS = ("math", "code", "source", "nowiki", "pre", "syntaxhighlight")
 
 
+def parse_page_calls(text) -> Column:
+    """The parsed template calls of a page text (verbatim tag bodies and comments hidden)."""
+    return template_calls(clean_markup(text, VERBATIM_TAGS))
+
+
+def with_parsed_calls(pages: DataFrame) -> DataFrame:
+    """``pages`` with a ``_calls`` column, so jobs given these pages skip the parse."""
+    return pages.withColumn("_calls", parse_page_calls(F.col("text")))
+
+
 def template_calls_of(pages: DataFrame, ns_names: DataFrame) -> DataFrame:
     """Closed template calls of ``pages``, one row each.
 
+    Pages that already carry a ``_calls`` column (see :func:`with_parsed_calls`)
+    are not parsed again.
+
     Columns ``wiki, page_id, ns, title, no, parent, depth, line, template,
     parser_function, args``. A namespace prefix of the wiki's template
     namespace (``Template:``, ``Vorlage:`` …) is removed from the name.
     """
-    parsed = pages.select(
-        "wiki", "page_id", "ns", "title",
-        template_calls(clean_markup(F.col("text"), VERBATIM_TAGS)).alias("_calls"),
-    )
+    calls_col = F.col("_calls") if "_calls" in pages.columns else parse_page_calls(F.col("text"))
+    parsed = pages.select("wiki", "page_id", "ns", "title", calls_col.alias("_calls"))
     calls = parsed.select("wiki", "page_id", "ns", "title", F.inline("_calls"))
     prefix = F.when(F.instr("name", ":") > 0, F.lower(F.trim(F.substring_index("name", ":", 1))))
     aliases = ns_aliases(ns_names).filter(F.col("ns") == 10).select(

@@ -575,3 +575,8 @@ def resolve_template_aliases(spark: SparkSession, folder: str) -> DataFrame:
 def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
     rev, defs, ns = _t(spark, folder, "page_revisions", "definition_pages", "ns_names")
     return mappings.mapping_coverage(rev, defs, ns)
+
+
+def run_extractors(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns, defs, units = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names", "definition_pages", "unit_defs")
+    return runs.run_extractors(rev, ws, ns, defs, units)

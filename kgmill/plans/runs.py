@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kgmill.functions.iri import iri_to_uri
 from kgmill.operators import abstracts, entities, facts, links, mappings, pages, quadsets, statements, templates
 from kgmill.operators.statements import render_ntriples
-from kgmill.session import scratch_path
+from kgmill.session import reliable_checkpoint, scratch_path
 from kgmill.sources.dump import current_revisions
 from kgmill.sources.entities import ENTITY_BASE
 from kgmill.sources.statements import accepted_quads
@@ -107,14 +107,30 @@ def written_summary(spark: SparkSession, path: str, formats=("nt",)) -> DataFram
     return out.select("format", "wiki", "dataset", "lines")
 
 
+def parsed_pages(revisions: DataFrame) -> DataFrame:
+    """Current pages with their template calls parsed, written once to the checkpoint folder.
+
+    Every extractor of a run reads this table, so each page is parsed once
+    per run however many extractors look at its templates.
+    """
+    return reliable_checkpoint(templates.with_parsed_calls(current_revisions(revisions)))
+
+
+def run_extractors(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame, definitions: DataFrame,
+                   unit_defs: DataFrame) -> DataFrame:
+    """All extractors over pages parsed once, as one union of statements."""
+    return extract_all(parsed_pages(revisions), wiki_sites, ns_names, definitions, unit_defs)
+
+
 def batch_extraction(spark: SparkSession, revisions, wiki_sites, ns_names, definitions, unit_defs,
                      path: str | None = None, formats=("nt",)) -> DataFrame:
     """A whole dump run: extract every dataset, deduplicate, apply the IRI policy and write.
 
-    Returns the written line counts per format, wiki and dataset.
+    Pages are parsed once for all extractors. Returns the written line
+    counts per format, wiki and dataset.
     """
     path = path or scratch_path(spark, "batch-extraction")
-    extracted = extract_all(revisions, wiki_sites, ns_names, definitions, unit_defs)
+    extracted = run_extractors(revisions, wiki_sites, ns_names, definitions, unit_defs)
     unique = extracted.dropDuplicates(["wiki", "dataset", "subject", "predicate", "value", "datatype", "language"])
     write_datasets(apply_iri_policy(unique), path, formats=formats)
     return written_summary(spark, path, formats)
