@@ -275,3 +275,50 @@ def value_kind(df: DataFrame, raw_col: str, wiki_col: str, unit_labels: DataFram
     )
     out = q.withColumn("parsed", parsed).withColumn("unit", F.when(k == "quantity", F.col("_unit")))
     return out.drop("_raw", "_q", "_label", "_unit", "_date", "_num")
+
+
+# Formatting templates whose content stands for itself (name, then what replaces the call).
+INLINE_TEMPLATES = {
+    "nowrap": "$1", "small": "$1", "big": "$1", "url": "$1", "code": "$1", "nobold": "$1", "noitalic": "$1",
+    "lang": "$2", "abbr": "$1",
+}
+# Templates without arguments that stand for a character.
+CHARACTER_TEMPLATES = {"ndash": "\u2013", "mdash": "\u2014", "snd": " \u2013 ", "spaced ndash": " \u2013 ", "br": "<br />",
+                       "nbsp": "\u00a0", "middot": "\u00b7", "dot": " \u00b7 "}
+
+
+def inline_templates(raw, depth: int = 3) -> Column:
+    """Formatting templates replaced by their content, innermost first.
+
+    ``{{nowrap|x}}``, ``{{small|x}}``, ``{{URL|x}}``, ``{{code|x}}`` give
+    ``x``; ``{{lang|de|x}}`` gives ``x``; ``{{ndash}}`` and friends give
+    their character; ``{{hlist|a|b}}`` and ``{{flatlist|a|b}}`` give
+    ``a, b``. Other templates stay.
+    """
+    s = col_(raw)
+    for name, char in CHARACTER_TEMPLATES.items():
+        s = F.regexp_replace(s, f"(?i)\\{{\\{{\\s*{name}\\s*\\}}\\}}", char.replace("$", "\\$"))
+
+    def one_level(acc):
+        for name, repl in INLINE_TEMPLATES.items():
+            if repl == "$1":
+                acc = F.regexp_replace(acc, f"(?i)\\{{\\{{\\s*{name}\\s*\\|\\s*(?:1=)?([^{{}}|]*?)\\s*\\}}\\}}", "$1")
+            else:
+                acc = F.regexp_replace(acc, f"(?i)\\{{\\{{\\s*{name}\\s*\\|[^{{}}|]*\\|\\s*([^{{}}|]*?)\\s*\\}}\\}}", "$1")
+        lists = "(?i)\\{\\{\\s*(?:hlist|flatlist|plainlist|ubl|unbulleted list)\\s*\\|([^{}]*)\\}\\}"
+        return F.regexp_replace(acc, lists, "\u0001$1\u0002")
+
+    for _ in range(depth):
+        s = one_level(s)
+    # List bodies: their separating bars (not those inside links) become commas.
+    s = F.regexp_replace(s, "\\|(?![^\\[\\]]*\\]\\])(?=[^\u0001\u0002]*\u0002)", ", ")
+    return F.regexp_replace(F.regexp_replace(s, "\u0001\\s*", ""), "\\s*\u0002", "")
+
+
+# Separators between the values of a multi-valued argument, outside links.
+VALUE_SEPARATORS = "\\s*(?:<br\\s*/?>|;|\\n|\\s+/\\s+|,(?![^\\[]*\\]\\]))\\s*"
+
+
+def split_values(raw) -> Column:
+    """The parts of a multi-valued argument value: split on breaks, semicolons, slashes and commas outside links."""
+    return F.filter(F.transform(F.split(col_(raw), VALUE_SEPARATORS), lambda p: F.trim(p)), lambda p: F.length(p) > 0)

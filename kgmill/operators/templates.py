@@ -17,7 +17,7 @@ from kgmill.functions.iri import title_iri
 from kgmill.functions.statements import RDF_TYPE, RDFS_LABEL, XSD
 from kgmill.functions.templates import template_calls, template_name
 from kgmill.functions.text import clean_markup, collapse_spaces, upper_first
-from kgmill.functions.values import camel_key, plain_text, value_kind
+from kgmill.functions.values import camel_key, inline_templates, plain_text, split_values, value_kind
 from kgmill.operators.graph import closed_map, resolve_chains
 from kgmill.operators.titles import resolve_title_columns
 from kgmill.sources.dump import current_revisions
@@ -338,3 +338,13 @@ def resolve_template_aliases(revisions: DataFrame, ns_names: DataFrame) -> DataF
         "wiki", "page_id", "no", "template",
         F.coalesce(F.substring_index("_end", "\u0000", -1), F.col("template")).alias("resolved_template"),
     )
+
+
+def argument_values(revisions: DataFrame, ns_names: DataFrame) -> DataFrame:
+    """Infobox argument values three ways: formatting templates inlined, split into parts, and as plain text."""
+    args = infobox_arguments(revisions, ns_names)
+    inlined = args.withColumn("inlined", inline_templates(F.col("raw")))
+    return inlined.select(
+        "wiki", "page_id", "template", "line", "key", "raw", "inlined",
+        split_values(F.col("inlined")).alias("parts"), plain_text(F.col("inlined")).alias("text"),
+    )

@@ -580,3 +580,19 @@ def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def run_extractors(spark: SparkSession, folder: str) -> DataFrame:
     rev, ws, ns, defs, units = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names", "definition_pages", "unit_defs")
     return runs.run_extractors(rev, ws, ns, defs, units)
+
+
+def inline_templates(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ns = _t(spark, folder, "page_revisions", "ns_names")
+    return templates.argument_values(rev, ns).select("wiki", "page_id", "template", "line", "key", "raw", "inlined")
+
+
+def split_values(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ns = _t(spark, folder, "page_revisions", "ns_names")
+    vals = templates.argument_values(rev, ns)
+    return vals.select("wiki", "page_id", "template", "line", "key", "inlined", vals["parts"].alias("parts"))
+
+
+def clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ns = _t(spark, folder, "page_revisions", "ns_names")
+    return templates.argument_values(rev, ns).select("wiki", "page_id", "template", "line", "key", "raw", "text")

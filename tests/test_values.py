@@ -102,3 +102,20 @@ def test_value_kinds(spark):
     assert got[("en", "[[A]], [[B|b]]")][0] == "link_list"
     assert got[("en", "some words")][0] == "text"
     assert got[("en", "1901")] == ("integer", "1901", None)
+
+
+@pytest.mark.parametrize("raw,inlined,parts", [
+    ("{{nowrap|{{small|an her but}}}}", "an her but", ["an her but"]),
+    ("1990{{ndash}}2000", "1990–2000", ["1990–2000"]),
+    ("{{hlist|A|[[B|b]]|C}}", "A, [[B|b]], C", ["A", "[[B|b]]", "C"]),
+    ("{{URL|www.x.example}}", "www.x.example", ["www.x.example"]),
+    ("[[A, B]], [[C]]<br/>D; E", "[[A, B]], [[C]]<br/>D; E", ["[[A, B]]", "[[C]]", "D", "E"]),
+    ("{{lang|de|Wort}} {{other|x}}", "Wort {{other|x}}", ["Wort {{other|x}}"]),
+    (None, None, None),
+])
+def test_inline_templates_and_split_values(spark, raw, inlined, parts):
+    from kgmill.functions.values import inline_templates, split_values
+
+    df = spark.createDataFrame([(raw,)], "r string").select(inline_templates("r").alias("i"))
+    row = df.select("i", split_values("i").alias("p")).first()
+    assert (row.i, row.p) == (inlined, parts)
