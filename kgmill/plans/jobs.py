@@ -596,3 +596,17 @@ def split_values(spark: SparkSession, folder: str) -> DataFrame:
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
     rev, ns = _t(spark, folder, "page_revisions", "ns_names")
     return templates.argument_values(rev, ns).select("wiki", "page_id", "template", "line", "key", "raw", "text")
+
+
+def apply_iri_policy(spark: SparkSession, folder: str) -> DataFrame:
+    from kgmill.sources.statements import accepted_quads
+
+    (lines,) = _t(spark, folder, "statement_lines")
+    return runs.iri_policy(accepted_quads(lines))
+
+
+def transform_quads(spark: SparkSession, folder: str) -> DataFrame:
+    from kgmill.sources.statements import read_quads as parse
+
+    (lines,) = _t(spark, folder, "statement_lines")
+    return runs.transform_quads(parse(lines).filter("NOT rejected"), runs.uri_statements)

@@ -10,7 +10,7 @@ the session's shared checkpoint folder unless a path is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgmill.functions.iri import iri_to_uri
@@ -60,17 +60,47 @@ def extract_all(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame
     return out
 
 
-def apply_iri_policy(statements_df: DataFrame, max_length: int = 500) -> DataFrame:
-    """Per-position IRI policy: reject IRIs over ``max_length`` characters or without a scheme; write the rest as URIs.
+def iri_policy(statements_df: DataFrame, max_length: int = 500) -> DataFrame:
+    """Per-position IRI policy with a ``rejected`` flag.
 
-    Rejected statements are dropped.
+    Subject, predicate and IRI objects over ``max_length`` characters,
+    without a scheme, or holding spaces or characters IRIs cannot carry are
+    rejected; accepted ones are written as URIs (non-ASCII percent-encoded).
     """
     ok = _iri_ok(F.col("subject"), max_length) & _iri_ok(F.col("predicate"), max_length) & (
         F.col("datatype").isNotNull() | _iri_ok(F.col("value"), max_length)
     )
-    return statements_df.filter(ok).withColumn("subject", iri_to_uri("subject")).withColumn(
-        "predicate", iri_to_uri("predicate")
-    ).withColumn("value", F.when(F.col("datatype").isNull(), iri_to_uri("value")).otherwise(F.col("value")))
+    flagged = statements_df.withColumn("rejected", ~ok)
+    return flagged.withColumn("subject", F.when(ok, iri_to_uri("subject")).otherwise(F.col("subject"))).withColumn(
+        "predicate", F.when(ok, iri_to_uri("predicate")).otherwise(F.col("predicate"))
+    ).withColumn("value", F.when(ok & F.col("datatype").isNull(), iri_to_uri("value")).otherwise(F.col("value")))
+
+
+def apply_iri_policy(statements_df: DataFrame, max_length: int = 500) -> DataFrame:
+    """:func:`iri_policy` with the rejected statements dropped."""
+    return iri_policy(statements_df, max_length).filter(~F.col("rejected")).drop("rejected")
+
+
+def transform_quads(quads: DataFrame, fn) -> DataFrame:
+    """Rewrite statements with ``fn``, a column function from one statement struct to an array of them.
+
+    ``fn`` receives ``struct(subject, predicate, value, datatype, language, context)``
+    and returns an array of structs with the same fields (empty to drop the
+    statement, several to fan out). It runs inside the JVM plan via ``inline``.
+    """
+    fields = ["subject", "predicate", "value", "datatype", "language", "context"]
+    keep = [c for c in quads.columns if c not in fields]
+    return quads.select(*keep, F.inline(fn(F.struct(*fields))))
+
+
+def uri_statements(statement: Column) -> Column:
+    """Example rewrite: drop statements about blank nodes, write the IRIs of the rest as URIs."""
+    rewritten = F.struct(
+        iri_to_uri(statement["subject"]).alias("subject"), iri_to_uri(statement["predicate"]).alias("predicate"),
+        F.when(statement["datatype"].isNull(), iri_to_uri(statement["value"])).otherwise(statement["value"]).alias("value"),
+        statement["datatype"].alias("datatype"), statement["language"].alias("language"), statement["context"].alias("context"),
+    )
+    return F.filter(F.array(rewritten), lambda _: ~statement["subject"].startswith("_:"))
 
 
 def _iri_ok(c, max_length):

@@ -42,3 +42,28 @@ def test_iri_policy_rejects_long_relative_and_spaced_iris(spark):
     ]
     got = [(r.subject, r.value) for r in apply_iri_policy(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert sorted(got) == [("http://a/ok", "http://a/%C3%BC"), ("http://a/s", "a literal with space")]
+
+
+def test_transform_quads_drops_and_fans_out(spark):
+    from kgmill.plans.runs import transform_quads, uri_statements
+
+    cols = "line_id bigint, subject string, predicate string, value string, datatype string, language string, context string"
+    rows = [(1, "http://a/ü", "http://a/p", "http://a/ö", None, None, None), (2, "_:b", "http://a/p", "x", XSD + "string", None, None)]
+    df = spark.createDataFrame(rows, cols)
+    got = [(r.line_id, r.subject, r.value) for r in transform_quads(df, uri_statements).collect()]
+    assert got == [(1, "http://a/%C3%BC", "http://a/%C3%B6")]
+
+    def twice(st):
+        return F.array(st, st.withField("predicate", F.lit("http://a/q")))
+
+    fanned = sorted((r.line_id, r.predicate) for r in transform_quads(df, twice).collect())
+    assert fanned == [(1, "http://a/p"), (1, "http://a/q"), (2, "http://a/p"), (2, "http://a/q")]
+
+
+def test_iri_policy_flags_instead_of_dropping(spark):
+    from kgmill.plans.runs import iri_policy
+
+    rows = [("en", 1, "x", "http://a/ok", "http://a/p", "v", XSD + "string", None),
+            ("en", 1, "x", "no-scheme", "http://a/p", "v", XSD + "string", None)]
+    got = sorted((r.subject, r.rejected) for r in iri_policy(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [("http://a/ok", False), ("no-scheme", True)]
