@@ -7,7 +7,7 @@ dimension, so it costs one scan and no shuffle beyond finding current rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgmill.functions.dims import wiki_dim
@@ -226,3 +226,28 @@ def write_page_tables_page(revisions: DataFrame) -> DataFrame:
         F.octet_length("text").cast("bigint").alias("len_bytes"),
         F.col("ts").alias("touched"),
     )
+
+
+def attach_context(elements: DataFrame, headings: DataFrame) -> DataFrame:
+    """Each element with the latest heading at or before its line and its line relative to that heading.
+
+    ``elements`` and ``headings`` carry ``wiki, page_id, line``; headings
+    also ``name`` and ``level``. Both are unioned and ordered by line within
+    each page, and a running ``last(ignorenulls)`` carries the heading
+    forward; a page's rows stay in one window partition, bounded by the page
+    size. Elements before the first heading get a null heading and their
+    line from the top.
+    """
+    h = headings.select("wiki", "page_id", "line", F.col("name").alias("_heading"), F.col("level").alias("_level"),
+                        F.lit(0).alias("_order"))
+    e = elements.withColumn("_order", F.lit(1))
+    rows = e.unionByName(h, allowMissingColumns=True)
+    w = Window.partitionBy("wiki", "page_id").orderBy("line", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    carried = rows.select(
+        "*",
+        F.last("_heading", ignorenulls=True).over(w).alias("heading"),
+        F.last(F.when(F.col("_heading").isNotNull(), F.col("line")), ignorenulls=True).over(w).alias("_hline"),
+    )
+    return carried.filter(F.col("_order") == 1).withColumn(
+        "relative_line", F.col("line") - F.coalesce(F.col("_hline"), F.lit(0))
+    ).drop("_order", "_heading", "_level", "_hline")

@@ -610,3 +610,9 @@ def transform_quads(spark: SparkSession, folder: str) -> DataFrame:
 
     (lines,) = _t(spark, folder, "statement_lines")
     return runs.transform_quads(parse(lines).filter("NOT rejected"), runs.uri_statements)
+
+
+def attach_context(spark: SparkSession, folder: str) -> DataFrame:
+    (rev,) = _t(spark, folder, "page_revisions")
+    found = links.link_table(dump.current_revisions(rev).filter("ns = 0")).select("wiki", "page_id", "line", "idx", "kind", "target_raw")
+    return pages.attach_context(found, pages.section_table(rev))

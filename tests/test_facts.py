@@ -121,3 +121,25 @@ def test_quantities_convert_to_standard_units(spark):
     assert got["area"][0] == "squareKilometre" and got["area"][1] == pytest.approx(42.5e6)
     assert got["gross"] == ("usDollar", pytest.approx(5e6), False)
     assert got["elevation"][2] is True
+
+
+def test_attach_context_against_brute_force(spark):
+    import random
+
+    from kgmill.operators.pages import attach_context
+
+    rng = random.Random(9)
+    heads, elems = [], []
+    for page in range(1, 6):
+        for line in sorted(rng.sample(range(1, 60), 5)):
+            heads.append(("en", page, line, f"h{page}-{line}", 2))
+        for line in rng.sample(range(1, 60), 8):
+            elems.append(("en", page, line, f"e{page}-{line}"))
+    got = {(r.element): (r.heading, r.relative_line) for r in attach_context(
+        spark.createDataFrame(elems, "wiki string, page_id bigint, line int, element string"),
+        spark.createDataFrame(heads, "wiki string, page_id bigint, line int, name string, level int"),
+    ).collect()}
+    for _, page, line, name in elems:
+        before = [h for h in heads if h[1] == page and h[2] <= line]
+        want = (before[-1][3], line - before[-1][2]) if before else (None, line)
+        assert got[name] == want
