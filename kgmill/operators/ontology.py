@@ -45,3 +45,31 @@ def infer_types(lines: DataFrame, definitions: DataFrame) -> DataFrame:
 def ontology_closure(definitions: DataFrame) -> DataFrame:
     """:func:`class_closure` of the ontology's definition pages, derived once per session."""
     return derived_dimension("class_closure", definitions, lambda d: class_closure(read_ontology_classes(d)))
+
+
+def propagate_classes(class_edges: DataFrame, mapped: DataFrame, closure: DataFrame) -> DataFrame:
+    """Push class mappings down a subclass graph to unmapped nodes, stopping at mapped ones.
+
+    ``mapped`` holds ``(class, target)`` for the nodes that carry a mapping.
+    An unmapped node takes the target of its most specific mapped ancestor
+    (the one with most ancestors itself); a mapped node keeps its own, so a
+    mapping below another one wins for its subtree. ``closure`` is the
+    ``(class, ancestor)`` table of the same graph.
+    """
+    nodes = class_edges.select("class").union(class_edges.select(F.col("related").alias("class"))).distinct()
+    depth = closure.groupBy("class").agg(F.count("*").alias("_depth"))
+    own = nodes.join(mapped, "class").select("class", "target", F.lit(0).alias("_rank"), F.lit(0).alias("_d"))
+    inherited = nodes.join(mapped, "class", "left_anti").join(closure, "class").join(
+        mapped.select(F.col("class").alias("ancestor"), "target"), "ancestor"
+    ).join(depth.select(F.col("class").alias("ancestor"), "_depth"), "ancestor", "left").select(
+        "class", "target", F.lit(1).alias("_rank"), (-F.coalesce("_depth", F.lit(0))).alias("_d")
+    )
+    best = own.unionByName(inherited).groupBy("class").agg(F.min_by("target", F.struct("_rank", "_d", "target")).alias("target"))
+    return best.select("class", "target")
+
+
+def propagate_mapped_classes(definitions: DataFrame, mapped_classes: DataFrame) -> DataFrame:
+    """:func:`propagate_classes` over the ontology, each mapped class mapping to itself."""
+    edges = read_ontology_classes(definitions).filter(F.col("kind") == "parent")
+    mapped = mapped_classes.select("class", F.col("class").alias("target")).distinct()
+    return propagate_classes(edges, mapped, ontology_closure(definitions))

@@ -616,3 +616,11 @@ def attach_context(spark: SparkSession, folder: str) -> DataFrame:
     (rev,) = _t(spark, folder, "page_revisions")
     found = links.link_table(dump.current_revisions(rev).filter("ns = 0")).select("wiki", "page_id", "line", "idx", "kind", "target_raw")
     return pages.attach_context(found, pages.section_table(rev))
+
+
+def propagate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    from kgmill.sources.mappings import read_mapping_rules
+
+    (defs,) = _t(spark, folder, "definition_pages")
+    used = read_mapping_rules(defs).filter("kind = 'template'").select("class")
+    return ontology.propagate_mapped_classes(defs, used)

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from kgmill.operators.graph import resolve_chains, transitive_pairs
 
@@ -57,3 +58,24 @@ def test_transitive_pairs_with_cycle(spark):
     nodes = "ABC"
     want = {(a, b) for a in nodes for b in nodes} | {("D", x) for x in nodes}
     assert got == want
+
+
+def test_propagate_classes_against_brute_force(spark):
+    from kgmill.operators.ontology import propagate_classes
+
+    rng = random.Random(4)
+    parent = {f"c{i}": f"c{rng.randrange(i)}" for i in range(1, 40)}
+    mapped = {c: f"T{c}" for c in rng.sample(sorted(parent) + ["c0"], 6)}
+    edges = spark.createDataFrame([(c, p, "parent") for c, p in parent.items()], "class string, related string, kind string")
+    closure = transitive_pairs(edges.select(F.col("class").alias("src"), F.col("related").alias("dst"))).select(
+        F.col("src").alias("class"), F.col("dst").alias("ancestor"))
+    got = {r["class"]: r.target for r in propagate_classes(
+        edges, spark.createDataFrame(list(mapped.items()), "class string, target string"), closure).collect()}
+    want = {}
+    for node in ["c0", *parent]:
+        walk = node
+        while walk is not None and walk not in mapped:
+            walk = parent.get(walk)
+        if walk is not None:
+            want[node] = mapped[walk]
+    assert got == want
