@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgmill.llm import rules
+from kgmill.llm import passages, rules, token_counts
 from kgmill.llm.decontaminate import find_passages
 from kgmill.llm.line_dedup import drop_shared_lines
 from kgmill.llm.mixing import mix_to_shares
+from kgmill.llm.page_text import extract_text
+from kgmill.llm.quality import score_quality
 from kgmill.llm.shingle_join import near_copies
+from kgmill.llm.toxicity import score_toxicity
 
 
 #: Target shares of the languages in the training mixture.
@@ -52,3 +57,42 @@ def language_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rate of every document that brings the languages to their target shares."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
     return mix_to_shares(docs, docs, LANGUAGE_SHARES).select("doc_id", "mix.*")
+
+
+def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and of each of its lines."""
+    vocabulary = token_counts.read_vocabulary(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_section_tokens(docs, vocabulary).select("doc_id", "tokens.*")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of every document that an earlier one holds already."""
+    return passages.repeated_passages(read(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def _fold(parts: int) -> Column:
+    """A number from 0 to ``parts`` - 1 that depends on the document's id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out."""
+    labels = read(spark, folder, "labels").where(_fold(4) != 2)
+    scored = score_toxicity(read(spark, folder, "documents").select("doc_id", "text"), labels, into="score")
+    return scored.select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a third of the labels is held out."""
+    labels = read(spark, folder, "labels").where(_fold(3) != 1)
+    scored = score_quality(read(spark, folder, "documents").select("doc_id", "text"), labels, into="score")
+    return scored.select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    found = extract_text(read(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
