@@ -16,7 +16,7 @@ from kgmill.llm.mixing import mix_to_shares
 from kgmill.llm.queries import LANGUAGE_SHARES, read
 from kgmill.llm.rules import judge_texts
 from kgmill.llm.shingle_join import near_copies
-from kgmill.llm.stored import stored
+from kgmill.llm.stored import sent_if_small, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that near copies connect, keep the one with the smallest id."""
     spare = near_copies(docs).where("component_id <> id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(stored(spare, "spare-copies"), "doc_id", "left_anti")
+    return docs.join(sent_if_small(stored(spare, "spare-copies")), "doc_id", "left_anti")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgmill.llm.scan import SPACE, Words, lists, mix, ngrams, text_function, words
-from kgmill.llm.stored import stored
+from kgmill.llm.stored import sent_if_small, stored
 
 #: Shingles that a task joins at once; a group with more is joined block against block.
 BLOCK = 1 << 21
@@ -183,7 +183,7 @@ def _links(docs: DataFrame, groups: DataFrame, shingle_words: int, t: float) ->
         return pd.DataFrame(join_sets(group["leader"].to_numpy(), group["id"].to_numpy(), sets, t), columns=["a", "b"])
 
     kind = dict(groups.dtypes)["id"]
-    wanted = docs.join(groups.select("id").distinct(), "id")
+    wanted = docs.join(sent_if_small(stored(groups.select("id").distinct(), "group-members")), "id")
     found = wanted.select("id", text_function(sets_of, "array<long>")(F.col("text")).alias("shingles"))
     return tasks.join(found, "id").groupBy("task").applyInPandas(join_group, f"a {kind}, b {kind}")
 
@@ -221,9 +221,10 @@ def near_copies(
     equal = filled.groupBy("low", "high").agg(F.min("id").alias("rep"))
     sent = filled.select("low", "high", "n", F.explode("parts").alias("part"))
     # A part of one kind of set only leads nowhere; most are such.
-    met = sent.groupBy("part").agg(F.min("low").alias("a"), F.max("low").alias("b")).where("a <> b").select("part")
+    met = stored(
+        sent.groupBy("part").agg(F.min("low").alias("a"), F.max("low").alias("b")).where("a <> b").select("part"), "met-parts")
     members = stored(
-        sent.join(met, "part").distinct().join(equal, ["low", "high"]).select("part", F.col("rep").alias("id"), "n"), "part-members")
+        sent.join(sent_if_small(met), "part").distinct().join(equal, ["low", "high"]).select("part", F.col("rep").alias("id"), "n"), "part-members")
     leaders = members.groupBy("part").agg(F.min("id").alias("leader"))
     groups = stored(members.join(leaders, "part").groupBy("leader", "id").agg(F.max("n").alias("n")), "groups")
     copies = filled.join(equal, ["low", "high"]).where(F.col("id") != F.col("rep")).select(F.col("id").alias("a"), F.col("rep").alias("b"))

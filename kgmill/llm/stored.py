@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kgmill.session import scratch_path
 
@@ -16,3 +17,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(table: DataFrame, most_rows: int = 1 << 20) -> DataFrame:
+    """A stored table of ids or other short keys, marked for broadcast if it has few enough rows.
+
+    Larger tables are left to the planner, which shuffles both sides of the join. Counting the rows
+    of Parquet files reads their footers only.
+    """
+    return F.broadcast(table) if table.count() <= most_rows else table
