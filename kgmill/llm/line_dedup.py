@@ -80,10 +80,14 @@ def repeat_filter(docs: DataFrame, text_col: str, least_length: int) -> np.ndarr
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for part, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            rows = batch.to_pydict()
+            packed: dict[int, list[bytes]] = {}
+            for part, hashes in zip(rows["part"], rows["hashes"]):
+                packed.setdefault(part, []).append(hashes)
+            for part, own in packed.items():
                 once, again = seen.setdefault(
                     part, (np.zeros(SEEN_BITS // 8, np.uint8), np.zeros(FILTER_BITS // RANGES // 8, np.uint8)))
-                key, count = np.unique(np.frombuffer(packed, np.uint64), return_counts=True)
+                key, count = np.unique(np.frombuffer(b"".join(own), np.uint64), return_counts=True)
                 _add(again, key[(count > 1) | _known(once, key, SEEN_BITS)], FILTER_BITS // RANGES)
                 _add(once, key, SEEN_BITS)
         for part, (_, again) in seen.items():
@@ -92,9 +96,11 @@ def repeat_filter(docs: DataFrame, text_col: str, least_length: int) -> np.ndarr
                 [pa.array([part], pa.int32()), pa.array([filled.astype(np.int32).tobytes()], pa.binary()),
                  pa.array([again[filled].tobytes()], pa.binary())], ["part", "place", "bits"])
 
-    found = docs.select(text_col).mapInArrow(hashes, "part int, hashes binary").repartition("part")
+    tasks = min(RANGES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    found = docs.select(text_col).mapInArrow(hashes, "part int, hashes binary").repartition(tasks, "part")
     table = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, place, bits in found.mapInArrow(build, "part int, place binary, bits binary").toLocalIterator():
+    # Together no more than the filter itself, whatever the corpus.
+    for part, place, bits in found.mapInArrow(build, "part int, place binary, bits binary").collect():
         table[np.frombuffer(place, np.int32) + part * (FILTER_BITS // RANGES // 8)] = np.frombuffer(bits, np.uint8)
     return table
 
