@@ -151,10 +151,12 @@ def components(edges: DataFrame) -> DataFrame:
     both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
     labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("component")), "labels")
     while True:
-        near = both.join(labels, F.col("b") == F.col("id")).groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        step = labels.join(near, "id").select("id", F.least("component", "near").alias("next"), F.col("component").alias("before"))
-        far = labels.select(F.col("id").alias("next"), F.col("component").alias("far"))
-        moved = stored(step.join(far, "next").select("id", F.least("next", "far").alias("component"), "before"), "labels")
+        known = sent_if_small(labels)
+        around = both.join(known, F.col("b") == F.col("id")).select(F.col("a").alias("id"), "component", F.lit(None).alias("before"))
+        near = around.union(labels.select("id", "component", F.col("component").alias("before"))).groupBy("id").agg(
+            F.min("component").alias("next"), F.min("before").alias("before"))
+        far = known.select(F.col("id").alias("next"), F.col("component").alias("far"))
+        moved = stored(near.join(far, "next").select("id", F.least("next", "far").alias("component"), "before"), "labels")
         labels = moved.select("id", "component")
         if moved.where(F.col("component") != F.col("before")).isEmpty():
             return labels
