@@ -141,7 +141,9 @@ def map_templates(revisions: DataFrame, definitions: DataFrame, wiki_sites: Data
 
 INTEGER_TYPES = ("xsd:integer", "xsd:nonNegativeInteger", "xsd:positiveInteger", "xsd:int", "xsd:long")
 DOUBLE_TYPES = ("xsd:double", "xsd:float", "xsd:decimal")
-SPLIT_PATTERN = "\\s*(?:<br\\s*/?>|;|\\n|,(?![^\\[]*\\]\\]))\\s*"
+YEAR_TYPES = ("xsd:gYear", "xsd:gYearMonth")
+#: Between the values of one argument; a semicolon that ends a character reference is none.
+SPLIT_PATTERN = "\\s*(?:<br\\s*/?>|(?<!&#?\\w{1,8});|\\n)\\s*"
 
 
 def _property_rows(revisions, definitions, wiki_sites, ns_names):
@@ -158,7 +160,8 @@ def map_properties(revisions: DataFrame, definitions: DataFrame, wiki_sites: Dat
     """Infobox arguments mapped to ontology properties and typed by the property's range.
 
     Object properties take the linked pages of the value (all of them when
-    the property is not functional, else the first). Dates, integers and
+    the property is not functional, else the first). A literal value of a
+    property that is not functional is split first. Dates, years, integers and
     doubles are parsed; a property with a unit dimension takes a quantity
     converted to the standard unit; anything else is plain text. Objects go
     to ``mappingbased_objects``, literals to ``mappingbased_literals``.
@@ -192,7 +195,9 @@ def map_properties(revisions: DataFrame, definitions: DataFrame, wiki_sites: Dat
         F.col("iri").alias("value"), none.alias("datatype"), none.alias("language"),
     )
 
-    literals = matched.filter(~F.coalesce(F.col("is_object"), F.lit(False)))
+    literals = matched.filter(~F.coalesce(F.col("is_object"), F.lit(False))).withColumn("value", F.explode(
+        F.when(F.coalesce(F.col("is_functional"), F.lit(False)), F.array("value")).otherwise(F.split("value", SPLIT_PATTERN))
+    )).filter(F.length(F.trim("value")) > 0)
     dims = unit_defs.select("dimension").distinct().select(F.col("dimension").alias("_dim"))
     lits = literals.join(F.broadcast(dims), F.coalesce(F.col("unit_dimension"), F.col("_range")) == F.col("_dim"), "left")
     labels = F.broadcast(unit_defs.select(
@@ -201,10 +206,13 @@ def map_properties(revisions: DataFrame, definitions: DataFrame, wiki_sites: Dat
     ).dropDuplicates(["_ld", "_label"]))
     lits = lits.withColumn("_q", F.when(F.col("_dim").isNotNull(), quantity_parts(F.col("value"), F.col("wiki"))))
     lits = lits.join(labels, (F.col("_ld") == F.col("_dim")) & (F.col("_label") == F.col("_q.label")), "left")
-    lits = lits.withColumn("_date", F.when(F.col("_range") == "xsd:date", parse_date(F.col("value")))).withColumn(
+    lits = lits.withColumn("_date", F.when(F.col("_range").isin("xsd:date", *YEAR_TYPES), parse_date(F.col("value")))).withColumn(
         "_num", F.when(F.col("_range").isin(*INTEGER_TYPES, *DOUBLE_TYPES), parse_locale_number(F.col("value"), F.col("wiki")))
     )
     rng = F.col("_range")
+    # The leading part of a date that the range asks for, if the value has it.
+    lexical = date_lexical(F.col("_date"))
+    year = F.when(rng == "xsd:gYear", F.regexp_extract(lexical, "^-?\\d{4}", 0)).otherwise(F.regexp_extract(lexical, "^-?\\d{4}-\\d{2}", 0))
     typed = (
         F.when(F.col("_dim").isNotNull() & F.col("_label").isNotNull(),
                F.struct(F.when(F.col("_conv"), (F.col("_q.number") + F.col("_o")) * F.col("_f")).otherwise(F.col("_q.number"))
@@ -212,6 +220,8 @@ def map_properties(revisions: DataFrame, definitions: DataFrame, wiki_sites: Dat
         .when(F.col("_dim").isNotNull(), F.lit(None))
         .when(rng == "xsd:date", F.when(F.col("_date.kind") == "date",
                                         F.struct(date_lexical(F.col("_date")).alias("v"), F.lit(XSD + "date").alias("dt"), none.alias("lang"))))
+        .when(rng.isin(*YEAR_TYPES), F.when(F.length(year) > 0, F.struct(
+            year.alias("v"), F.concat(F.lit(XSD), F.substring_index(rng, ":", -1)).alias("dt"), none.alias("lang"))))
         .when(rng.isin(*INTEGER_TYPES), F.when(F.col("_num").isNotNull(), F.struct(
             F.col("_num").cast("bigint").cast("string").alias("v"), F.concat(F.lit(XSD), F.substring_index(rng, ":", -1)).alias("dt"), none.alias("lang"))))
         .when(rng.isin(*DOUBLE_TYPES), F.when(F.col("_num").isNotNull(), F.struct(
@@ -250,7 +260,19 @@ def map_constants(revisions: DataFrame, definitions: DataFrame, wiki_sites: Data
 
 OPEN_END = "(?i)^(present|now|today|heute|aujourd'hui|heden|nu|onward|onwards)$"
 SINCE = "(?i)^(since|seit|depuis|sinds)\\s+"
-RANGE_SEPARATOR = "\\s*(?:–|—|\\s-\\s|\\bto\\b|\\bbis\\b|\\bau\\b|\\btot\\b)\\s*"
+#: Ends one range and begins the next: a semicolon, a break, or a comma after a year.
+NEXT_RANGE = "\\s*(?:;|<br\\s*/?>|\\n|(?<=\\d{4})\\s?,)\\s*"
+RANGE_SEPARATOR = "\\s*(?:–|—|\\s-\\s|(?<=\\d{4})-(?=\\d{4}\\b)|\\bto\\b|\\bbis\\b|\\bau\\b|\\btot\\b)\\s*"
+
+
+def read_range(raw) -> Column:
+    """Start, end and end text of one written date range; a null start means that it is none."""
+    text = F.trim(plain_text(raw))
+    parts = F.split(F.regexp_replace(text, SINCE, ""), RANGE_SEPARATOR, 2)
+    end_text = F.trim(F.get(parts, F.lit(1)))
+    return F.struct(
+        text.rlike(SINCE).alias("since"), parse_date(F.get(parts, F.lit(0))).alias("start"),
+        end_text.alias("end_text"), parse_date(end_text).alias("end"))
 
 
 def map_date_intervals(revisions: DataFrame, definitions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
@@ -269,13 +291,10 @@ def map_date_intervals(revisions: DataFrame, definitions: DataFrame, wiki_sites:
     ))
     args = inst.select("wiki", "page_id", "template", "case_no", "subject", F.inline("args"))
     j = args.join(drules, ["wiki", "template", "key"]).filter(F.col("_case").isNull() | (F.col("_case") == F.col("case_no")))
-    first_range = F.trim(F.split(plain_text(F.col("value")), "\\s*(?:,|;)\\s*")[0])
-    since = first_range.rlike(SINCE)
-    parts = F.split(F.regexp_replace(first_range, SINCE, ""), RANGE_SEPARATOR, 2)
-    j = j.withColumn("_since", since).withColumn("_parts", parts)
-    start = parse_date(F.col("_parts")[0])
-    end_text = F.when(F.size("_parts") > 1, F.trim(F.col("_parts")[1]))
-    j = j.withColumn("_start", start).withColumn("_end_text", end_text).withColumn("_end", parse_date(F.col("_end_text")))
+    ranges = F.transform(F.split(F.col("value"), NEXT_RANGE), read_range)
+    j = j.withColumn("_range", F.get(F.filter(ranges, lambda r: r["start"].isNotNull()), F.lit(0))).select(
+        "*", F.col("_range.since").alias("_since"), F.col("_range.start").alias("_start"),
+        F.col("_range.end_text").alias("_end_text"), F.col("_range.end").alias("_end"))
     start_lex = date_lexical(F.col("_start"))
     end_lex = F.when(F.col("_since") | F.coalesce(F.col("_end_text").rlike(OPEN_END), F.lit(False)), F.lit(None)).when(
         F.col("_end_text").isNull(), start_lex
