@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgmill.llm.dom import Node, align, parse, runs
-from kgmill.llm.stored import stored
+from kgmill.llm.stored import sent_if_small, stored
 
+#: Bytes of sample pages up to which they go to the executors; beyond, the pages are shuffled by host.
+SENT_BYTES = 32 << 20
 #: Pages that have to agree before a text counts as part of the template, and the share of them.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.9
@@ -95,6 +97,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     samples = own.where("host is not null and length(html) > 0").groupBy(F.col("host").alias("site")).agg(
         F.count("*").alias("n"), F.min_by("html", F.struct(F.length("html"), F.xxhash64("html"))).alias("sample")
     ).where(F.col("n") >= LEAST_PAGES).drop("n")
+    samples = stored(samples, "sample-pages")
+    if (samples.agg(F.sum(F.octet_length("sample"))).first()[0] or 0) <= SENT_BYTES:
+        samples = F.broadcast(samples)
 
     def cut(html: pa.Array, sample: pa.Array) -> pa.Array:
         found = [page_blocks(h, s) for h, s in zip(html.to_pylist(), sample.to_pylist())]
@@ -114,5 +119,5 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         .groupBy(F.col("host").alias("site")).agg(F.collect_list("place").alias("fixed"))
     )
     varying = F.filter("blocks", lambda b: ~(b["same"] & F.coalesce(F.array_contains("fixed", b["place"]), F.lit(False))))
-    return cut_pages.join(template, F.col("host") == F.col("site"), "left").select(
+    return cut_pages.join(sent_if_small(stored(template, "site-templates")), F.col("host") == F.col("site"), "left").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join(F.transform(varying, lambda b: b["text"]), "\n").alias(into))

@@ -13,6 +13,8 @@ from kgmill.llm.scan import ALPHANUMERIC, lists, mix, row_sums, span_hashes, tex
 
 #: Slots that word hashes fall into.
 SLOTS = 1 << 20
+#: Most toxic and other texts whose words are compared.
+WORD_SAMPLE = (1500, 3000)
 STEM_BYTES = (4, 6)
 #: Standard deviations by which a telling word's toxic texts exceed what chance would give, and the share of
 #: all toxic texts that they are; rarer words may only tell copies of one text.
@@ -36,7 +38,10 @@ def _listed(data, offsets):
 
 def _telling(positive: list, unlabelled: list, prior: float) -> np.ndarray:
     """Marks the slots of words whose texts are toxic more often than not."""
-    toxic, every = (np.bincount(np.concatenate([*rows, np.zeros(0, int)]).astype(int), minlength=SLOTS) for rows in (positive, unlabelled))
+    toxic, every = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
+    for total, rows in ((toxic, positive), (every, unlabelled)):
+        for slots in rows:
+            total[slots] += 1
     chance = every * len(positive) / max(1, len(unlabelled))
     common = toxic >= LEAST_SHARE * len(positive)
     return common & (toxic - chance >= LEAST_EXCESS * np.sqrt(chance + 1)) & (prior * toxic >= 0.5 * chance)
@@ -64,8 +69,9 @@ def score_toxicity(
     texts = docs.select(id_col, text_col)
     context = docs.sparkSession.sparkContext
     positive, unlabelled, prior = positives_and_unlabelled(
-        texts, labels, label_col, text_function(_listed, "array<int>")(F.col(text_col)), id_col)
+        texts, labels, label_col, text_function(_listed, "array<int>")(F.col(text_col)), id_col, *WORD_SAMPLE)
     telling = context.broadcast(_telling(positive, unlabelled, prior))
+    del positive, unlabelled
 
     def describe(data, offsets):
         found = _features(data, offsets, telling.value)
