@@ -16,6 +16,7 @@ leading component needs no search of its own.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ from kgmill.llm.stored import sent_if_small, stored
 BLOCK = 1 << 21
 #: Shingles of small groups that share a task.
 BUNDLE = 1 << 19
+#: Cost of a binary search for one set against merging one entry of a list; a higher one leaves fewer lists to probe.
+PROBE_COST = 0.1
 #: Bits kept of a shingle's hash.
 HASH_BITS = 48
 
@@ -82,33 +85,43 @@ def part_digests(sizes: np.ndarray, row: np.ndarray, value: np.ndarray, t: float
     return np.concatenate(out_row), np.concatenate(out_digest)
 
 
-def _overlap_search(keys: np.ndarray, sets: int, query: np.ndarray, need: int, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sets that hold at least ``need`` shingles of ``query`` (ranks), and how many they hold.
+def _overlap_search(
+    keys: np.ndarray, members: np.ndarray, sizes: np.ndarray, query: np.ndarray, t: float, count: np.ndarray,
+    wanted: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Sets with a similarity of at least ``t`` to ``query`` (ranks), among those that ``wanted`` leaves of the candidates.
 
-    ``keys`` are the sorted pairs shingle * sets + set, so each shingle's list is a stretch of it.
+    ``keys`` are the sorted pairs shingle * sets + set, so each shingle's list is a stretch of it;
+    ``members`` are their sets alone.
     """
+    sets, need = len(sizes), max(1, math.ceil(t * len(query) - 1e-9))
     start, end = count[query], count[query + 1]
     size = end - start
     order = np.argsort(size, kind="stable")
-    long = min(need - 1, int(need / (0.05 * math.log2(size[order[-1]] + 1) + 1)))
+    long = min(need - 1, int(need / (PROBE_COST * math.log2(size[order[-1]] + 1) + 1)))
     short, probed = order[:len(order) - long], order[len(order) - long:]
-    at = np.repeat(start[short] - np.concatenate([[0], np.cumsum(size[short])[:-1]]), size[short]) + np.arange(size[short].sum())
-    held = np.bincount(keys[at] % sets, minlength=sets)
-    found = np.flatnonzero(held >= need - long)
+    merged = np.concatenate([members[a:b] for a, b in zip(start[short].tolist(), end[short].tolist())])
+    held = np.bincount(merged, minlength=sets)
+    found = wanted(np.flatnonzero(held >= need - long))
     held = held[found]
+    # In whole numbers, so that a similarity of exactly t links.
+    both, percent = len(query) + sizes[found], round(100 * t)
+    may = 100 * (held + long) >= percent * (both - held - long)
+    found, held, both = found[may], held[may], both[may]
     step = max(1, (1 << 20) // max(1, long))
     for a in range(0, len(found) if long else 0, step):
         pairs = query[probed][None, :] * sets + found[a:a + step, None]
         place = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
         held[a:a + step] += (keys[place] == pairs).sum(axis=1)
-    return found[held >= need], held[held >= need]
+    return found[100 * held >= percent * (both - held)]
 
 
 def join_sets(leaders: np.ndarray, ids: np.ndarray, sets: list[np.ndarray], t: float) -> list[tuple]:
     """Links between ``ids`` that connect the same sets of a group as all its links would.
 
     There is one entry for each set of each group. A set that is already connected to the first
-    of its group needs no search: a link between two such sets would connect nothing new.
+    of its group needs no search: a link between two such sets would connect nothing new. For the
+    same reason a search leaves out sets that are connected to its own, and those searched before.
     """
     _, entry, node = np.unique(ids, return_index=True, return_inverse=True)
     ids, sets = ids[entry], [sets[i] for i in entry]
@@ -116,15 +129,19 @@ def join_sets(leaders: np.ndarray, ids: np.ndarray, sets: list[np.ndarray], t: f
     sizes = np.array([len(s) for s in sets], np.int64)
     distinct, rank = np.unique(np.concatenate(sets), return_inverse=True)
     keys = np.sort(rank * n + np.repeat(np.arange(n), sizes))
-    count = np.searchsorted(keys, np.arange(len(distinct) + 1) * n)
+    members, count = keys % n, np.searchsorted(keys, np.arange(len(distinct) + 1) * n)
     first = np.concatenate([[0], np.cumsum(sizes)])
-    parent = list(range(n))
+    parent = np.arange(n)
+
+    def roots(x: np.ndarray) -> np.ndarray:
+        top = parent[x]
+        while (parent[top] != top).any():
+            top = parent[top]
+        parent[x] = top
+        return top
 
     def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
+        return int(roots(np.array([x]))[0])
 
     links, done, heads = [], np.zeros(n, bool), {}
     for leader, q in zip(leaders.tolist(), node.tolist()):
@@ -132,9 +149,13 @@ def join_sets(leaders: np.ndarray, ids: np.ndarray, sets: list[np.ndarray], t: f
         if done[q] or (q != head and root(q) == root(head)):
             continue
         done[q] = True
-        found, held = _overlap_search(keys, n, rank[first[q]:first[q + 1]], max(1, math.ceil(t * sizes[q] - 1e-9)), count)
-        # In whole numbers, so that a similarity of exactly t links.
-        for other in found[100 * held >= round(100 * t) * (sizes[q] + sizes[found] - held)].tolist():
+        own = root(q)
+
+        def wanted(found: np.ndarray) -> np.ndarray:
+            found = found[~done[found]]
+            return found[roots(found) != own]
+
+        for other in _overlap_search(keys, members, sizes, rank[first[q]:first[q + 1]], t, count, wanted).tolist():
             a, b = root(q), root(other)
             if a != b:
                 parent[max(a, b)] = min(a, b)
