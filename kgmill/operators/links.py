@@ -289,16 +289,15 @@ def link_counts(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame
     rmap = redirect_map(pages, wiki_sites, ns_names).select(
         F.col("source").alias("_src"), F.col("target").alias("_end")
     )
-    resolved = links.join(rmap, F.col("object") == F.col("_src"), "left").select(
-        "wiki", "page_id", "subject", F.coalesce("_end", "object").alias("object")
-    )
-    # One aggregation with two grouping sets: in-links per target (grouping id 3: page_id and
-    # subject rolled up) and out-links per source page (id 4: object rolled up). Both branches
+    # One aggregation with two grouping sets: in-links per written target (grouping id 3: page_id
+    # and subject rolled up) and out-links per source page (id 4: object rolled up). Both branches
     # read the same shuffle, which the planner reuses.
-    counted = resolved.groupingSets(
+    counted = links.groupingSets(
         [["wiki", "object"], ["wiki", "page_id", "subject"]], "wiki", "object", "page_id", "subject"
     ).agg(F.count("*").alias("links"), F.grouping_id().alias("_g"))
-    inbound = counted.filter(F.col("_g") == 3).select("wiki", "object", "links").join(
+    resolved = counted.filter(F.col("_g") == 3).join(rmap, F.col("object") == F.col("_src"), "left").groupBy(
+        "wiki", F.coalesce("_end", "object").alias("object")).agg(F.sum("links").alias("links"))
+    inbound = resolved.join(
         page_iris.select("wiki", F.col("iri").alias("object")), ["wiki", "object"], "left_semi"
     ).select("wiki", F.col("object").alias("resource"), F.lit("in").alias("direction"), "links")
     outbound = counted.filter(F.col("_g") == 4).select("wiki", "page_id", "subject", "links").join(

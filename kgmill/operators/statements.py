@@ -194,35 +194,43 @@ def canonicalize_iris(lines: DataFrame, wiki_sites: DataFrame, target_wiki: str
     other IRIs and literals are kept. All joins are equi-joins: the mapping
     on (wiki, IRI), the prefixes on their key.
     """
-    wikis = wiki_dim(wiki_sites).select("wiki", "resource_prefix")
-    target = wikis.filter(F.col("wiki") == target_wiki).select(
+    facts = accepted_quads(lines).filter(F.col("file").startswith("mappingbased_objects_")).withColumn("wiki", file_wiki())
+    moved = canonical_facts(facts, links_into(lines, wiki_sites, target_wiki), wiki_sites, target_wiki)
+    return moved.select("line_id", "subject", "predicate", "value")
+
+
+def links_into(lines: DataFrame, wiki_sites: DataFrame, target_wiki: str = "en") -> DataFrame:
+    """``(wiki, iri, to)``: the smallest same-as link of each other wiki's IRI into ``target_wiki``."""
+    target = wiki_dim(wiki_sites).filter(F.col("wiki") == target_wiki).select(
         prefix_key(F.col("resource_prefix")).alias("_key"), F.col("resource_prefix").alias("_tp")
     )
-    q = accepted_quads(lines).withColumn("_wiki", file_wiki()).filter(F.col("_wiki") != target_wiki)
-    links = (
-        q.filter(F.col("file").startswith("interlanguage_links_") & (F.col("predicate") == OWL_SAMEAS)
-                 & F.col("datatype").isNull())
-        .withColumn("_key", prefix_key(F.col("value")))
-        .join(target, "_key")
+    links = accepted_quads(lines).filter(
+        F.col("file").startswith("interlanguage_links_") & (F.col("predicate") == OWL_SAMEAS) & F.col("datatype").isNull()
+    ).withColumn("wiki", file_wiki()).filter(F.col("wiki") != target_wiki)
+    return (
+        links.withColumn("_key", prefix_key(F.col("value"))).join(target, "_key")
         .filter(F.col("value").startswith(F.col("_tp")))
-        .groupBy("_wiki", "subject").agg(F.min("value").alias("_to"))
+        .groupBy("wiki", F.col("subject").alias("iri")).agg(F.min("value").alias("to"))
     )
-    facts = q.filter(F.col("file").startswith("mappingbased_objects_")).join(
-        wikis.select(F.col("wiki").alias("_wiki"), F.col("resource_prefix").alias("_lp")), "_wiki"
-    )
-    smap = links.select(F.col("_wiki").alias("_sw"), F.col("subject").alias("_ss"), F.col("_to").alias("_sto"))
-    omap = links.select(F.col("_wiki").alias("_ow"), F.col("subject").alias("_os"), F.col("_to").alias("_oto"))
-    j = facts.join(smap, (F.col("_wiki") == F.col("_sw")) & (F.col("subject") == F.col("_ss")), "left")
-    j = j.join(omap, (F.col("_wiki") == F.col("_ow")) & (F.col("value") == F.col("_os")) & F.col("datatype").isNull(), "left")
+
+
+def canonical_facts(facts: DataFrame, links: DataFrame, wiki_sites: DataFrame, target_wiki: str = "en") -> DataFrame:
+    """``facts`` of other wikis with subjects and IRI objects moved along ``links`` (see :func:`links_into`).
+
+    Facts with a local IRI that has no link are left out.
+    """
+    prefixes = wiki_dim(wiki_sites).select("wiki", F.col("resource_prefix").alias("_lp"))
+    smap = links.select(F.col("wiki").alias("_sw"), F.col("iri").alias("_ss"), F.col("to").alias("_sto"))
+    omap = links.select(F.col("wiki").alias("_ow"), F.col("iri").alias("_os"), F.col("to").alias("_oto"))
+    j = facts.filter(F.col("wiki") != target_wiki).join(prefixes, "wiki")
+    j = j.join(smap, (F.col("wiki") == F.col("_sw")) & (F.col("subject") == F.col("_ss")), "left")
+    j = j.join(omap, (F.col("wiki") == F.col("_ow")) & (F.col("value") == F.col("_os")) & F.col("datatype").isNull(), "left")
     subj_local = F.col("subject").startswith(F.col("_lp"))
     obj_local = F.col("datatype").isNull() & F.col("value").startswith(F.col("_lp"))
     kept = j.filter((~subj_local | F.col("_sto").isNotNull()) & (~obj_local | F.col("_oto").isNotNull()))
-    return kept.select(
-        "line_id",
-        F.when(subj_local, F.col("_sto")).otherwise(F.col("subject")).alias("subject"),
-        "predicate",
-        F.when(obj_local, F.col("_oto")).otherwise(F.col("value")).alias("value"),
-    )
+    subject = F.when(subj_local, F.col("_sto")).otherwise(F.col("subject"))
+    value = F.when(obj_local, F.col("_oto")).otherwise(F.col("value"))
+    return kept.select(*[{"subject": subject, "value": value}.get(c, F.col(c)).alias(c) for c in facts.columns])
 
 
 def reciprocal_links(lines: DataFrame, wiki_sites: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgmill.operators import abstracts, entities, facts, linking, links, mappings, ontology, pages, quadsets, revisions, statements, templates, titles, values
+from kgmill.operators import abstracts, claim_mapping, entities, facts, linking, links, mappings, ontology, pages, quadsets, revisions, statements, templates, titles, values
 from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
 from kgmill.plans import runs
@@ -264,6 +264,11 @@ def entity_properties(spark: SparkSession, folder: str) -> DataFrame:
     return entities.entity_properties(docs)
 
 
+def map_claims(spark: SparkSession, folder: str) -> DataFrame:
+    docs, rules, defs = _t(spark, folder, "entity_docs", "claim_rules", "definition_pages")
+    return claim_mapping.map_claims(docs, rules, defs)
+
+
 # Ontology, page properties and typed values
 
 def read_ontology_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -551,8 +556,8 @@ def statement_post_processing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_extraction(spark: SparkSession, folder: str) -> DataFrame:
-    docs, ws = _t(spark, folder, "entity_docs", "wiki_sites")
-    return runs.entity_extraction(spark, docs, ws)
+    docs, ws, rules, defs = _t(spark, folder, "entity_docs", "wiki_sites", "claim_rules", "definition_pages")
+    return runs.entity_extraction(spark, docs, ws, rules, defs)
 
 
 # Links to other graphs, template aliases and mapping coverage

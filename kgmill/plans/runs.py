@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgmill.functions.iri import iri_to_uri
-from kgmill.operators import abstracts, entities, facts, links, mappings, pages, quadsets, statements, templates
+from kgmill.operators import abstracts, claim_mapping, entities, facts, links, mappings, pages, quadsets, statements, templates
 from kgmill.operators.statements import render_ntriples
 from kgmill.session import reliable_checkpoint, scratch_path
 from kgmill.sources.dump import current_revisions
@@ -191,26 +191,25 @@ def statement_post_processing(spark: SparkSession, lines: DataFrame, definitions
     """Post-process statement files: close redirects, rewrite objects, drop type-inconsistent
     facts, canonicalise to English IRIs and write the results.
 
-    Returns the written line counts per dataset.
+    ``mappingbased_objects`` holds the facts under their own wiki's IRIs, and
+    ``mappingbased_objects_canonical`` those of other languages that could be
+    moved onto English ones. Returns the written line counts per dataset.
     """
     path = path or scratch_path(spark, "post-processing")
     rewritten = statements.rewrite_objects(lines).select("line_id", F.col("value").alias("_new"))
     quads = accepted_quads(lines).filter(F.col("file").startswith("mappingbased_objects_"))
     quads = quads.join(rewritten, "line_id", "left").withColumn("value", F.coalesce("_new", "value")).drop("_new")
     flagged = quadsets.check_type_consistency(lines, definitions).select("line_id")
-    consistent = quads.join(flagged, "line_id", "left_anti")
-    canonical = statements.canonicalize_iris(lines, wiki_sites).select("line_id").withColumn("_canon", F.lit(True))
-    out = consistent.join(canonical, "line_id", "left").select(
-        statements.file_wiki().alias("wiki"), F.lit(None).cast("bigint").alias("page_id"),
-        F.when(F.col("_canon"), F.lit("mappingbased_objects_canonical")).otherwise(F.lit("mappingbased_objects")).alias("dataset"),
-        "subject", "predicate", "value", "datatype", "language",
-    )
-    write_datasets(out, path)
+    consistent = reliable_checkpoint(quads.join(flagged, "line_id", "left_anti").withColumn("wiki", statements.file_wiki()))
+    canonical = statements.canonical_facts(consistent, statements.links_into(lines, wiki_sites), wiki_sites)
+    out = as_statements(consistent, "mappingbased_objects").unionByName(as_statements(canonical, "mappingbased_objects_canonical"))
+    write_datasets(out.distinct(), path)
     return written_summary(spark, path)
 
 
-def entity_extraction(spark: SparkSession, docs: DataFrame, wiki_sites: DataFrame, path: str | None = None) -> DataFrame:
-    """A whole entity run: terms, site links, claims, reified claims and references into datasets.
+def entity_extraction(spark: SparkSession, docs: DataFrame, wiki_sites: DataFrame, claim_rules: DataFrame,
+                      definitions: DataFrame, path: str | None = None) -> DataFrame:
+    """A whole entity run: terms, site links, claims, reified claims, references and mapped facts into datasets.
 
     Returns the written line counts per dataset.
     """
@@ -224,6 +223,7 @@ def entity_extraction(spark: SparkSession, docs: DataFrame, wiki_sites: DataFram
         as_statements(entities.entity_claims(docs).withColumn("wiki", F.lit("wikidata")), "entity_claims"),
         as_statements(entities.reify_claims(docs).withColumn("wiki", F.lit("wikidata")), "reified_claims"),
         as_statements(entities.claim_references(docs).withColumn("wiki", F.lit("wikidata")), "claim_references"),
+        as_statements(claim_mapping.map_claims(docs, claim_rules, definitions).withColumn("wiki", F.lit("wikidata")), "mapped_claims"),
     ]
     out = parts[0]
     for p in parts[1:]:
