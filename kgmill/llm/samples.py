@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def known_labels(labels: DataFrame, label_col: str, id_col: str) -> DataFrame:
+    """``(id, label)`` of the rows that have both."""
+    return labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+
+
 def positives_and_unlabelled(
     docs: DataFrame, labels: DataFrame, label_col: str, features: Column, id_col: str = "doc_id",
     most_positives: int = 4000, most_unlabelled: int = 12000,
@@ -15,7 +20,7 @@ def positives_and_unlabelled(
     The prior is the share of positives among labelled rows. At most ``most_positives`` and
     ``most_unlabelled`` rows are drawn, by hash of the id, so every part of the corpus is as likely.
     """
-    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    known = known_labels(labels, label_col, id_col)
     total, positive = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rows = docs.count()
 

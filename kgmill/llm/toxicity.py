@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgmill.llm import pu
-from kgmill.llm.samples import positives_and_unlabelled
+from kgmill.llm.samples import known_labels, positives_and_unlabelled
 from kgmill.llm.scan import ALPHANUMERIC, lists, mix, row_sums, span_hashes, text_function, words
+from kgmill.llm.stored import sent_if_small, stored
 
 #: Slots that word hashes fall into.
 SLOTS = 1 << 20
-#: Most toxic and other texts whose words are compared.
-WORD_SAMPLE = (1500, 3000)
 STEM_BYTES = (4, 6)
-#: Standard deviations by which a telling word's toxic texts exceed what chance would give, and the share of
-#: all toxic texts that they are; rarer words may only tell copies of one text.
+#: Standard deviations by which a telling word's toxic texts exceed what chance would give.
 LEAST_EXCESS = 6
-LEAST_SHARE = 0.03
+#: Share of a telling word's texts that are toxic; a lower one lets beginnings in that harmless words have too.
+LEAST_TOXIC = 0.7
 
 
 def _slots(data, found):
@@ -36,15 +35,27 @@ def _listed(data, offsets):
     return lists((keys >> np.uint64(32)).astype(np.int64), len(offsets) - 1, (keys & np.uint64(0xFFFFFFFF)).astype(np.int32))
 
 
-def _telling(positive: list, unlabelled: list, prior: float) -> np.ndarray:
-    """Marks the slots of words whose texts are toxic more often than not."""
-    toxic, every = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
-    for total, rows in ((toxic, positive), (every, unlabelled)):
-        for slots in rows:
-            total[slots] += 1
-    chance = every * len(positive) / max(1, len(unlabelled))
-    common = toxic >= LEAST_SHARE * len(positive)
-    return common & (toxic - chance >= LEAST_EXCESS * np.sqrt(chance + 1)) & (prior * toxic >= 0.5 * chance)
+def _telling(texts: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, least_texts: int) -> np.ndarray:
+    """Marks the slots of words whose texts are mostly toxic, counted over all toxic and all other texts."""
+    known = known_labels(labels, label_col, id_col)
+    prior = known.agg(F.avg((F.col("label") == 1).cast("int"))).first()[0] or 0.0
+    texts = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    ids = sent_if_small(stored(known.where("label = 1").select("id").distinct(), "toxic-ids"))
+    slots = text_function(_listed, "array<int>")(F.col("text")).alias("slots")
+    positive = texts.join(ids, "id", "left_semi")
+    share = positive.count() / max(1, texts.count())
+    # Texts of the same words are copies, which say no more about a word than one of them.
+    toxic = (
+        positive.select(slots).groupBy("slots").agg(F.count("*").alias("copies")).select(F.explode("slots").alias("slot"), "copies")
+        .groupBy("slot").agg(F.count("*").alias("texts"), F.sum("copies").alias("toxic")).where(F.col("texts") >= least_texts)
+    )
+    every = texts.select(F.explode(slots).alias("slot")).groupBy("slot").agg(F.count("*").alias("every"))
+    chance = F.col("every") * share
+    found = toxic.join(every, "slot").where(
+        (F.col("toxic") - chance >= LEAST_EXCESS * F.sqrt(chance + 1)) & (prior * F.col("toxic") >= LEAST_TOXIC * chance))
+    telling = np.zeros(SLOTS, bool)
+    telling[found.select("slot").toPandas()["slot"].to_numpy(np.int64)] = True
+    return telling
 
 
 def _features(data, offsets, telling):
@@ -57,21 +68,18 @@ def _features(data, offsets, telling):
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", into: str = "toxicity"
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", into: str = "toxicity",
+    least_texts: int = 6,
 ) -> DataFrame:
     """``docs`` with the probability, from 0 to 1, that the text is toxic.
 
-    The model sees how many of a text's words are telling, and nothing else. Both the telling words
-    and the model come from bounded samples (see :func:`positives_and_unlabelled`) of texts that
-    ``labels`` calls toxic (1) and of texts whatever their label. Null and empty texts hold no word
-    and score alike.
+    The model sees how many of a text's words are telling, and nothing else. A telling word stands in
+    ``least_texts`` different texts or more that ``labels`` calls toxic (1), and seldom in others; all
+    texts count. The model's few weights come from a bounded sample (see
+    :func:`positives_and_unlabelled`). Null and empty texts hold no word and score alike.
     """
     texts = docs.select(id_col, text_col)
-    context = docs.sparkSession.sparkContext
-    positive, unlabelled, prior = positives_and_unlabelled(
-        texts, labels, label_col, text_function(_listed, "array<int>")(F.col(text_col)), id_col, *WORD_SAMPLE)
-    telling = context.broadcast(_telling(positive, unlabelled, prior))
-    del positive, unlabelled
+    telling = docs.sparkSession.sparkContext.broadcast(_telling(texts, labels, id_col, text_col, label_col, least_texts))
 
     def describe(data, offsets):
         found = _features(data, offsets, telling.value)

@@ -64,3 +64,18 @@ def test_held_out_accuracy(spark, labelled, score, label):
     held = scored.join(labelled.select("doc_id", label), "doc_id").where("doc_id % 7 >= 4")
     right = held.agg(F.avg(((F.col("score") >= 0.5).cast("int") == F.col(label)).cast("int"))).first()[0]
     assert right > 0.95
+
+
+def test_rare_kinds_of_abuse_are_found(spark):
+    # Made-up texts: "grumble" stands for common abuse and "scowl" for a kind that few toxic texts hold.
+    draw = random.Random(5)
+    rows = []
+    for i in range(6000):
+        words = [f"w{draw.randrange(400)}" for _ in range(60)]
+        if i % 10 == 0:
+            words[5] = words[20] = words[40] = "scowl" if i % 370 == 0 else "grumble"
+        rows.append((i, " ".join(words), int(i % 10 == 0)))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = score_toxicity(texts.drop("toxic"), texts.where("doc_id % 7 < 6").select("doc_id", "toxic"), into="score")
+    assert scored.where("doc_id % 370 = 0").agg(F.min("score")).first()[0] > 0.5
+    assert scored.where("doc_id % 10 <> 0 and score > 0.5").count() == 0
