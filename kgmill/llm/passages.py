@@ -3,7 +3,7 @@
 Texts are cut into units, the sentences of each line. Equal units (white space at the ends and case
 aside) have equal hashes, which are grouped over the whole corpus; the document with the smallest
 id keeps the unit, at its first place there. Later occurrences that follow one another form a
-passage. Short ones stay, so common phrases are left alone.
+passage. Short passages stay, so common phrases are left alone.
 """
 
 from __future__ import annotations
@@ -17,19 +17,33 @@ from kgmill.llm.rules import words_at
 from kgmill.llm.scan import characters, lines, mix, span_hashes, strip, text_function
 from kgmill.llm.stored import stored
 
-#: Sentences of fewer words are not looked up; they go with the passage around them.
+#: Repeated sentences of fewer words go with the passage around them, but don't make one.
 LEAST_UNIT_WORDS = 4
 STOPS = np.zeros(256, bool)
 STOPS[list(b".!?")] = True
+#: The bytes of the full-width stops, which no space follows.
+WIDE_STOPS = [int.from_bytes(stop.encode()) for stop in "。！？"]
+
+
+def _ideographs(data: np.ndarray) -> np.ndarray:
+    """Marks the first byte of Chinese and Japanese characters; each counts as a word, as no spaces part them."""
+    marks = (data >= 0xE3) & (data <= 0xE9)
+    at = np.flatnonzero(data == 0xE3)
+    marks[at[data[at + 1] == 0x80]] = False  # punctuation
+    return marks
 
 
 def units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and end of each sentence: a line's parts that end in a stop before a space."""
+    """Row, start and end of each sentence: a line's parts that end in a stop before a space, or in a full-width stop."""
     row, start, end = lines(data, offsets)
     cut = np.flatnonzero(STOPS[data[:-1]] & (data[1:] == 32)) + 1 if len(data) else np.zeros(0, np.int64)
     cut = cut[~np.isin(cut, offsets)]
-    start = np.sort(np.concatenate([start, cut + 1]), kind="stable")
-    end = np.sort(np.concatenate([end, cut]), kind="stable")
+    wide = np.flatnonzero((data == 0xE3) | (data == 0xEF))
+    code = (data[wide].astype(np.int64) << 16) | (data[wide + 1].astype(np.int64) << 8) | data[wide + 2]
+    wide = wide[np.isin(code, WIDE_STOPS)] + 3
+    wide = wide[~np.isin(wide, offsets)]
+    start = np.sort(np.concatenate([start, cut + 1, wide]), kind="stable")
+    end = np.sort(np.concatenate([end, cut, wide]), kind="stable")
     row = np.searchsorted(offsets, start, "right") - 1
     # An empty text's line and the next text begin at the same byte.
     return row, start, np.maximum(end, start)
@@ -40,17 +54,18 @@ def repeated_passages(
 ) -> DataFrame:
     """``(id, start, end, n_words, kept_id)``: code point ranges that an earlier document or place holds already.
 
-    A passage has at least ``min_words`` words in units of ``LEAST_UNIT_WORDS`` or more; ``kept_id``
-    is the smallest id that keeps one of its units. Rows that repeat an id are one document. Rows
+    Every unit of a passage is repeated, and ``n_words``, the words in units of ``LEAST_UNIT_WORDS``
+    or more, is at least ``min_words``. ``kept_id`` is the smallest id that keeps one of its units. Rows that repeat an id are one document. Rows
     without an id, null and empty texts have no passages.
     """
     def cut(data, offsets):
         row, start, end = units(data, offsets)
         start, end = strip(data, start, end)
-        count = words_at(data, np.concatenate([start, end]))
+        count = words_at(data, np.concatenate([start, end]), _ideographs(data))
         size = count[len(start):] - count[:len(start)]
-        long = size >= LEAST_UNIT_WORDS
-        row, start, end, size = row[long], start[long], end[long], size[long]
+        filled = size > 0
+        row, start, end, size = row[filled], start[filled], end[filled], size[filled]
+        size[size < LEAST_UNIT_WORDS] = 0
         key = span_hashes(data, start, end)
         again = np.ones(len(key), bool)
         again[np.unique(mix(key + mix(row.astype(np.uint64))), return_index=True)[1]] = False

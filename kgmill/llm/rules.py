@@ -70,11 +70,13 @@ def _symbol_rich(data, offsets):
     return 10 * row_sums(SYMBOLS[data], offsets) > np.diff(words_at(data, offsets))
 
 
-def words_at(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Running count of words at each offset."""
+def words_at(data: np.ndarray, offsets: np.ndarray, alone: np.ndarray | None = None) -> np.ndarray:
+    """Running count of words at each offset; bytes marked in ``alone`` begin a word wherever they stand."""
     solid = ~SPACE[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
+    if alone is not None:
+        begins |= alone
     inner = offsets[(offsets > 0) & (offsets < len(data))]
     begins[inner] = solid[inner]
     return np.concatenate([[0], np.cumsum(begins)])[offsets]

@@ -1,12 +1,13 @@
 """Each job against a plain Python version of what it promises, on small made-up rows."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from kgmill.llm import mixing, passages, rules, scan
+from kgmill.llm import mixing, passages, queries, rules, scan
 from kgmill.llm.decontaminate import find_passages
 from kgmill.llm.line_dedup import drop_shared_lines
 from kgmill.llm.shingle_join import near_copies
@@ -116,6 +117,33 @@ def test_repeated_passages_are_cut_out_once(spark):
     assert kept[3] == text[:found[0]["start"]] + text[found[0]["end"]:]
 
 
+def test_unique_short_lines_stay_between_repeated_ones(spark):
+    # Made-up poems between a shared head and foot; the last line but one is shared too.
+    head, foot = "Songs of the valley, gathered by the people who still sing them.", "Sung each spring when the snow has left the high meadows."
+    rows = [(i, f"{head}\n{own}\nla la\n{foot}") for i, own in ((1, "amber moon\nriver"), (2, "grey owl\nwillow"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in passages.drop_repeated_passages(df, min_words=8).collect()}
+    assert kept == {1: rows[0][1], 2: "\ngrey owl\nwillow\n"}
+
+
+def test_repeated_passages_without_spaces_are_found(spark):
+    # Made-up Chinese sentences.
+    passage = "山上的灯在夜里慢慢地熄灭了。村里的人都没有看见那只狐狸！"
+    rows = [(1, f"河水很清。{passage}"), (2, f"今天下雨了。{passage}我们回家吧。\n好。")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["id"], rows[1][1][r["start"]:r["end"]], r["kept_id"]) for r in found] == [(2, passage, 1)]
+
+
+def test_the_passage_job_returns_every_document(spark, tmp_path):
+    # Made-up text that two documents share.
+    shared = "The quick amber fox runs over the hill and nobody in the valley saw where it went before the lanterns were out."
+    rows = [(1, shared), (2, f"Own words.\n{shared}"), (3, "Nothing of it here."), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in queries.repeated_passages(spark, str(tmp_path)).collect()}
+    assert {i: r["removed"] for i, r in got.items()} == {1: None, 2: [(11, 11 + len(shared))], 3: None, 4: None}
+    assert got[2]["kept_sha256"] == hashlib.sha256(b"Own words.\n").hexdigest() and got[4]["kept_sha256"] is None
+
+
 def test_rates_bring_domains_to_their_shares(spark):
     # Made-up texts of two domains with words of their own, and one text that mixes them.
     rows = [(i, "sun moon star " * 10, "sky") for i in range(30)] + [(50 + i, "salt wave tide " * 10, "sea") for i in range(10)]
