@@ -67,8 +67,9 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages of every document that an earlier one holds already."""
-    return passages.repeated_passages(read(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+    """The ranges of every document that an earlier one holds already, and the digest of the text that stays."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return passages.drop_repeated_passages(docs).select("doc_id", "removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def _fold(parts: int) -> Column:
