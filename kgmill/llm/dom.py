@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 
 BLOCKS = frozenset(
@@ -13,11 +12,15 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 SILENT = frozenset(
     "aside button canvas dialog footer form head iframe input label math menu nav noscript object option script select style svg "
     "template textarea title".split())
-#: Words of class names, ids and roles that mark page furniture.
+#: Whole class names, ids and roles that mark page furniture. Names that content has too are left out: what a site repeats
+#: under them is found by comparing its pages.
 FURNITURE = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies disqus footer hidden login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
-    "related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comment-list comments comments-area "
+    "complementary consent contentinfo cookie cookie-banner cookie-notice cookies disqus footer login menu modal nav navbar navigation "
+    "newsletter pager pagination popup promo related related-posts replies sharing sidebar site-footer social social-share sponsor "
+    "sponsored subscribe toolbar".split())
+#: The first of each on a page is its main content or title, so no element around it is furniture.
+CONTENT = frozenset("article h1 main".split())
 #: A start tag of these ends an open element of the same kind in the same parent.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -39,6 +42,7 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open: list[tuple[str, Node]] = [("html", self.root)]
+        self.awaited = set(CONTENT)
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
@@ -48,14 +52,20 @@ class _Builder(HTMLParser):
                 self.open[-1][1].parts.append(" ")
             return
         self._end_implied(tag)
-        marks = " ".join(v or k for k, v in attrs if k in ("class", "id", "role", "hidden"))
-        silent = tag in SILENT or not FURNITURE.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
+        marks = " ".join(v or k for k, v in attrs if k in ("class", "id", "role"))
+        silent = tag in SILENT or any(k == "hidden" for k, _ in attrs) or not FURNITURE.isdisjoint(marks.lower().split())
         node = self.open[-1][1]
         if silent or tag in BLOCKS:
             inner = Node(tag, silent)
             node.parts.append(inner)
             node = inner
         self.open.append((tag, node))
+        if tag in self.awaited:
+            self.awaited.remove(tag)
+            for _, around in self.open:
+                # A form may hold the whole page; the other silent elements never do.
+                if around.tag not in SILENT or around.tag == "form":
+                    around.silent = False
 
     def _end_implied(self, tag):
         for i in range(len(self.open) - 1, 0, -1):

@@ -30,6 +30,14 @@ def test_page_text_leaves_furniture_and_repeated_lines_out(spark):
     assert (got[51], got[52], got[53]) == ("alone", "", "")
 
 
+@pytest.mark.parametrize("around", ["class='elementor-widget-text-editor'", "class='content no-sidebar'", "id='related'"])
+def test_wrappers_of_the_article_are_not_furniture(spark, around):
+    # Made-up page whose main text stands in an element named like furniture.
+    html = f"<body><div class='sidebar'>aside</div><div {around}><h1>Title</h1><article><p>Main text.</article></div><div class='comments'><article>reader</article></div>"
+    rows = spark.createDataFrame([(1, "http://a.example/1", html)], "page_id long, url string, html string")
+    assert extract_text(rows).first()["text"] == "Main text."
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_section_tokens_add_up(spark, docs, texts):
     vocabulary = read_vocabulary(spark, str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
