@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgmill.llm import passages, rules, token_counts
+from kgmill.llm import byte_pairs, passages, rules, token_counts
 from kgmill.llm.decontaminate import find_passages
 from kgmill.llm.line_dedup import drop_shared_lines
 from kgmill.llm.mixing import mix_to_shares
@@ -66,6 +66,15 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_section_tokens(docs, vocabulary).select("doc_id", "tokens.*")
 
 
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of what they decode to."""
+    vocabulary = token_counts.read_vocabulary(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode(read(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return byte_pairs.decode(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The ranges of every document that an earlier one holds already, and the digest of the text that stays."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
