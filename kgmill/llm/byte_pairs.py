@@ -140,7 +140,6 @@ def decode(docs: DataFrame, vocabulary: bytes, ids_col: str = "ids", into: str =
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(ids: pa.Array) -> pa.Array:
-        ids = ids.fill_null([]) if ids.null_count else ids
         found = _tokens(known.value).take(ids.flatten())
         if found.null_count:
             raise ValueError("an id is null or not in the vocabulary")
@@ -150,4 +149,6 @@ def decode(docs: DataFrame, vocabulary: bytes, ids_col: str = "ids", into: str =
         whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends[rows]), found.buffers()[2]])
         return whole.cast(pa.binary())
 
-    return docs.withColumn(into, F.arrow_udf(run, "binary")(F.col(ids_col)))
+    # With an expression between them, encoding and decoding in one query run one after the other; else Spark nests
+    # them and encodes twice.
+    return docs.withColumn(into, F.arrow_udf(run, "binary")(F.coalesce(F.col(ids_col), F.array().cast("array<int>"))))

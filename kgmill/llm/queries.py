@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kgmill.llm import byte_pairs, passages, rules, token_counts
 from kgmill.llm.decontaminate import find_passages
+from kgmill.llm.filter_audit import compare_orders, count_failures
 from kgmill.llm.line_dedup import drop_shared_lines
 from kgmill.llm.mixing import mix_to_shares
 from kgmill.llm.page_text import extract_text
@@ -66,6 +67,17 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_section_tokens(docs, vocabulary).select("doc_id", "tokens.*")
 
 
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, for each order in which they can be applied.
+
+    The documents arrive in about four micro-batches of whole files: each one rewrites the state it touches.
+    """
+    docs = read(spark, folder, "documents")
+    # As a pattern that only this name matches, the path may be a file as well as a folder.
+    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", len(docs.inputFiles()) // 4 + 1).parquet(f"{folder}/documents.[p]arquet")
+    return compare_orders(spark, count_failures(stream, read(spark, folder, "labels"), buckets=docs.count() // 1000 + 1))
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     vocabulary = token_counts.read_vocabulary(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
