@@ -14,6 +14,7 @@ from kgmill.llm.line_dedup import drop_shared_lines
 from kgmill.llm.mixing import mix_to_shares
 from kgmill.llm.page_text import extract_text
 from kgmill.llm.quality import score_quality
+from kgmill.llm.ranked_search import rank_documents
 from kgmill.llm.shingle_join import near_copies
 from kgmill.llm.toxicity import score_toxicity
 
@@ -54,6 +55,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"), (F.size("overlap.hits") > 0).alias("contaminated"))
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the terms they share."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
 def language_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rate of every document that brings the languages to their target shares."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
