@@ -226,14 +226,17 @@ def _category_iri(prefix, ns_name, name):
 def article_categories(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
     """``dct:subject`` of Main pages for each category link without a leading colon."""
     pages = current_revisions(revisions).filter(F.col("ns") == 0)
+    return article_categories_of(pages, wiki_sites, ns_names).drop("title", "resource_prefix").dropDuplicates(["wiki", "page_id", "category"])
+
+
+def article_categories_of(pages: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
+    """One row per category link of ``pages``, repeats included, with the page's ``title`` and ``resource_prefix``."""
     links = category_links(pages, ns_names).filter(~F.col("colon"))
     canon = canonical_ns_names(ns_names).filter(F.col("ns") == 14).select("wiki", F.col("ns_name"))
     prefixes = bounded_broadcast(wiki_sites.select("wiki", "resource_prefix"))
-    return (
-        links.join(canon, "wiki").join(prefixes, "wiki")
-        .select("wiki", "page_id", "category", _category_iri(F.col("resource_prefix"), F.col("ns_name"), F.col("category")).alias("object"))
-        .dropDuplicates(["wiki", "page_id", "category"])
-    )
+    return links.join(canon, "wiki").join(prefixes, "wiki").select(
+        "wiki", "page_id", "category", _category_iri(F.col("resource_prefix"), F.col("ns_name"), F.col("category")).alias("object"),
+        "title", "resource_prefix")
 
 
 def category_graph(revisions: DataFrame, ns_names: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
 from kgmill.plans import runs
 from kgmill.streaming import batch as feed_batch
-from kgmill.streaming import feed
+from kgmill.streaming import feed, live
 from kgmill.sources import dump
+from kgmill.session import scratch_path
 from kgmill.tables import read_table
 
 RUN_TS = _dt.datetime(2025, 2, 1, 0, 0, 0)
@@ -333,6 +334,36 @@ def stale_pages(spark: SparkSession, folder: str) -> DataFrame:
     return feed_batch.stale_pages(live_page_state(spark, folder), STALE_NOW)
 
 
+def _follow(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    ws, ns = _t(spark, folder, "wiki_sites", "ns_names")
+    return live.follow_feed(spark, feed.feed_stream(spark, folder), ws, ns)
+
+
+def incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Every statement that an edit of the feed adds, removes, clears or enters again."""
+    return _follow(spark, folder)[0]
+
+
+def apply_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """The statements and subjects that deletions of pages take back."""
+    return _follow(spark, folder)[0].filter("cause = 'delete'")
+
+
+def clean_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes of pages written afresh after five plain updates."""
+    return _follow(spark, folder)[0].filter("cause = 'refresh'")
+
+
+def export_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """All statements that hold after the last edit of the feed."""
+    return live.snapshot(spark, _follow(spark, folder)[1])
+
+
+def publish_changesets(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines in the changeset files of every hour of the feed."""
+    return live.publish_changesets(_follow(spark, folder)[0], scratch_path(spark, "changesets"))
+
+
 def read_revisions(spark: SparkSession, folder: str) -> DataFrame:
     (changes,) = _t(spark, folder, "edit_feed")
     return feed_batch.read_revisions(changes)
@@ -535,8 +566,6 @@ def batch_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    from kgmill.session import scratch_path
-
     rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
     path = scratch_path(spark, "datasets")
     chosen = runs.as_statements(pages.page_labels(rev, ws)).unionByName(
