@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from kgmill.functions.dims import bounded_broadcast, derived_dimension, wiki_dim
 from kgmill.functions.geo import parse_coordinates
 from kgmill.functions.iri import title_iri
-from kgmill.functions.statements import RDF_TYPE, XSD
-from kgmill.functions.values import date_lexical, parse_date, parse_locale_number, plain_text, quantity_parts
+from kgmill.functions.statements import RDF_LANGSTRING, RDF_TYPE, XSD
+from kgmill.functions.values import date_lexical, let, parse_date, parse_locale_number, plain_text, quantity_parts
 from kgmill.operators.ontology import ontology_closure
 from kgmill.operators.templates import template_calls_of
 from kgmill.operators.titles import resolve_title_columns
@@ -167,73 +167,86 @@ def map_properties(revisions: DataFrame, definitions: DataFrame, wiki_sites: Dat
     to ``mappingbased_objects``, literals to ``mappingbased_literals``.
     """
     inst, rules, props = _property_rows(revisions, definitions, wiki_sites, ns_names)
-    prules = rules.filter(F.col("kind") == "property").select(
-        "wiki", "template", F.col("case_no").alias("_case"),
-        F.try_element_at("params", F.lit("templateProperty")).alias("key"),
-        F.try_element_at("params", F.lit("ontologyProperty")).alias("property"),
-        F.try_element_at("params", F.lit("unit")).alias("unit_dimension"),
-    )
+    prules = property_rules(rules.filter(F.col("kind") == "property"))
     args = inst.select("wiki", "page_id", "no", "template", "case_no", "subject", F.inline("args")).filter(
         F.length(F.trim("value")) > 0
     )
     matched = args.join(F.broadcast(prules), ["wiki", "template", "key"]).filter(
         F.col("_case").isNull() | (F.col("_case") == F.col("case_no"))
-    ).join(props, F.col("property") == F.col("_prop"), "left")
-    matched = matched.join(wiki_dim(wiki_sites).select("wiki", "iso_code"), "wiki").withColumn(
-        "predicate", F.concat(F.lit(ONTOLOGY), F.col("property"))
     )
-    cols = ["wiki", "page_id", "dataset", "subject", "predicate", "value", "datatype", "language"]
-    none = F.lit(None).cast("string")
+    return property_statements(matched, props, wiki_sites, ns_names, unit_defs)
+
+
+def property_rules(rules: DataFrame) -> DataFrame:
+    """Rules that map one argument (``key``) to one property, with the case they hold in and their unit dimension."""
+    return rules.select(
+        "wiki", "template", F.col("case_no").alias("_case"),
+        F.try_element_at("params", F.lit("templateProperty")).alias("key"),
+        F.try_element_at("params", F.lit("ontologyProperty")).alias("property"),
+        F.try_element_at("params", F.lit("unit")).alias("unit_dimension"),
+    )
 
-    objects = matched.filter(F.col("is_object"))
-    links = objects.select(
+
+def property_statements(matched: DataFrame, props: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame, unit_defs: DataFrame) -> DataFrame:
+    """Statements of mapped values: ``matched`` has ``wiki, page_id, subject, property, value, unit_dimension``."""
+    matched = matched.join(props, F.col("property") == F.col("_prop"), "left").withColumn(
+        "predicate", F.concat(F.lit(ONTOLOGY), F.col("property")))
+    none = F.lit(None).cast("string")
+    links = matched.filter(F.col("is_object")).select(
         "wiki", "page_id", "subject", "predicate", "is_functional",
         F.posexplode(F.regexp_extract_all("value", F.lit("\\[\\[([^\\[\\]|]*)(?:\\|[^\\[\\]]*)?\\]\\]"), 1)).alias("pos", "_target"),
     ).filter(~F.coalesce(F.col("is_functional"), F.lit(False)) | (F.col("pos") == 0))
-    resolved = resolve_title_columns(links, "_target", wiki_sites, ns_names).filter(F.length("target") > 0).select(
+    objects = resolve_title_columns(links, "_target", wiki_sites, ns_names).filter(F.length("target") > 0).select(
         "wiki", "page_id", F.lit("mappingbased_objects").alias("dataset"), "subject", "predicate",
         F.col("iri").alias("value"), none.alias("datatype"), none.alias("language"),
     )
-
     literals = matched.filter(~F.coalesce(F.col("is_object"), F.lit(False))).withColumn("value", F.explode(
         F.when(F.coalesce(F.col("is_functional"), F.lit(False)), F.array("value")).otherwise(F.split("value", SPLIT_PATTERN))
     )).filter(F.length(F.trim("value")) > 0)
-    dims = unit_defs.select("dimension").distinct().select(F.col("dimension").alias("_dim"))
-    lits = literals.join(F.broadcast(dims), F.coalesce(F.col("unit_dimension"), F.col("_range")) == F.col("_dim"), "left")
+    measured = standard_quantities(literals, unit_defs).select(
+        "wiki", "page_id", "subject", "predicate", F.col("standard").cast("string").alias("value"), F.lit(XSD + "double").alias("datatype"), none.alias("language"))
+    dimensions = F.broadcast(unit_defs.select(F.col("dimension").alias("_dim")).distinct())
+    plain = literals.join(dimensions, F.coalesce(F.col("unit_dimension"), F.col("_range")) == F.col("_dim"), "left_anti").join(
+        wiki_dim(wiki_sites).select("wiki", "iso_code"), "wiki")
+    # As a generator, the value is parsed once, however often it is looked at.
+    typed = plain.select("wiki", "page_id", "subject", "predicate", F.inline(F.filter(F.array(
+        typed_literal(F.col("value"), F.col("wiki"), F.col("_range"), F.col("iso_code"))), lambda t: F.length(t["value"]) > 0)))
+    cols = objects.columns
+    both = measured.unionByName(typed).withColumn("dataset", F.lit("mappingbased_literals"))
+    return objects.unionByName(both.select(*cols)).distinct()
+
+
+def standard_quantities(literals: DataFrame, unit_defs: DataFrame) -> DataFrame:
+    """Values whose rule or property names a unit dimension, with ``standard``: the number in the dimension's standard unit.
+
+    Values without a known unit are left out; amounts of money keep their number.
+    """
     labels = F.broadcast(unit_defs.select(
-        F.col("dimension").alias("_ld"), F.explode("unit_labels").alias("_label"), F.col("factor").alias("_f"),
+        F.col("dimension").alias("_dim"), F.explode("unit_labels").alias("_label"), F.col("factor").alias("_f"),
         F.col("offset").alias("_o"), F.col("convertible").alias("_conv"),
-    ).dropDuplicates(["_ld", "_label"]))
-    lits = lits.withColumn("_q", F.when(F.col("_dim").isNotNull(), quantity_parts(F.col("value"), F.col("wiki"))))
-    lits = lits.join(labels, (F.col("_ld") == F.col("_dim")) & (F.col("_label") == F.col("_q.label")), "left")
-    lits = lits.withColumn("_date", F.when(F.col("_range").isin("xsd:date", *YEAR_TYPES), parse_date(F.col("value")))).withColumn(
-        "_num", F.when(F.col("_range").isin(*INTEGER_TYPES, *DOUBLE_TYPES), parse_locale_number(F.col("value"), F.col("wiki")))
-    )
-    rng = F.col("_range")
+    ).dropDuplicates(["_dim", "_label"]))
+    dimensions = F.broadcast(unit_defs.select(F.col("dimension").alias("dimension")).distinct())
+    found = literals.join(dimensions, F.coalesce(F.col("unit_dimension"), F.col("_range")) == F.col("dimension")).withColumn(
+        "_q", quantity_parts(F.col("value"), F.col("wiki")))
+    number = F.when(F.col("_conv"), (F.col("_q.number") + F.col("_o")) * F.col("_f")).otherwise(F.col("_q.number"))
+    return found.join(labels, (F.col("_dim") == F.col("dimension")) & (F.col("_label") == F.col("_q.label"))).withColumn(
+        "standard", number).filter(F.col("standard").isNotNull()).drop("_q", "_dim", "_label", "_f", "_o", "_conv")
+
+
+def typed_literal(value: Column, wiki: Column, range_: Column, language: Column) -> Column:
+    """``struct<value, datatype, language>`` of a value read as its property's range asks; a null value if it can't be.
+
+    Dates, years, integers and doubles are parsed; anything else is plain text.
+    """
+    is_date, is_number = range_.isin("xsd:date", *YEAR_TYPES), range_.isin(*INTEGER_TYPES, *DOUBLE_TYPES)
     # The leading part of a date that the range asks for, if the value has it.
-    lexical = date_lexical(F.col("_date"))
-    year = F.when(rng == "xsd:gYear", F.regexp_extract(lexical, "^-?\\d{4}", 0)).otherwise(F.regexp_extract(lexical, "^-?\\d{4}-\\d{2}", 0))
-    typed = (
-        F.when(F.col("_dim").isNotNull() & F.col("_label").isNotNull(),
-               F.struct(F.when(F.col("_conv"), (F.col("_q.number") + F.col("_o")) * F.col("_f")).otherwise(F.col("_q.number"))
-                        .cast("string").alias("v"), F.lit(XSD + "double").alias("dt"), none.alias("lang")))
-        .when(F.col("_dim").isNotNull(), F.lit(None))
-        .when(rng == "xsd:date", F.when(F.col("_date.kind") == "date",
-                                        F.struct(date_lexical(F.col("_date")).alias("v"), F.lit(XSD + "date").alias("dt"), none.alias("lang"))))
-        .when(rng.isin(*YEAR_TYPES), F.when(F.length(year) > 0, F.struct(
-            year.alias("v"), F.concat(F.lit(XSD), F.substring_index(rng, ":", -1)).alias("dt"), none.alias("lang"))))
-        .when(rng.isin(*INTEGER_TYPES), F.when(F.col("_num").isNotNull(), F.struct(
-            F.col("_num").cast("bigint").cast("string").alias("v"), F.concat(F.lit(XSD), F.substring_index(rng, ":", -1)).alias("dt"), none.alias("lang"))))
-        .when(rng.isin(*DOUBLE_TYPES), F.when(F.col("_num").isNotNull(), F.struct(
-            F.col("_num").cast("string").alias("v"), F.concat(F.lit(XSD), F.substring_index(rng, ":", -1)).alias("dt"), none.alias("lang"))))
-        .otherwise(F.struct(plain_text(F.col("value")).alias("v"), F.lit("http://www.w3.org/1999/02/22-rdf-syntax-ns#langString").alias("dt"),
-                            F.col("iso_code").alias("lang")))
-    )
-    typed_lits = lits.withColumn("_t", typed).filter(F.col("_t").isNotNull() & (F.length("_t.v") > 0)).select(
-        "wiki", "page_id", F.lit("mappingbased_literals").alias("dataset"), "subject", "predicate",
-        F.col("_t.v").alias("value"), F.col("_t.dt").alias("datatype"), F.col("_t.lang").alias("language"),
-    )
-    return resolved.select(*cols).unionByName(typed_lits.select(*cols)).distinct()
+    date = let(let(parse_date(value), date_lexical), lambda d: F.when(range_ == "xsd:gYear", F.regexp_extract(d, r"^-?\d{4}", 0)).when(
+        range_ == "xsd:date", F.regexp_extract(d, r"^-?\d{4}-\d{2}-\d{2}", 0)).otherwise(F.regexp_extract(d, r"^-?\d{4}-\d{2}", 0)))
+    number = let(parse_locale_number(value, wiki), lambda n: F.when(range_.isin(*INTEGER_TYPES), n.cast("bigint").cast("string")).otherwise(n.cast("string")))
+    return F.struct(
+        F.when(is_date, date).when(is_number, number).otherwise(plain_text(value)).alias("value"),
+        F.when(is_date | is_number, F.concat(F.lit(XSD), F.substring_index(range_, ":", -1))).otherwise(F.lit(RDF_LANGSTRING)).alias("datatype"),
+        F.when(~F.coalesce(is_date | is_number, F.lit(False)), language).alias("language"))
 
 
 def map_constants(revisions: DataFrame, definitions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:

@@ -11,14 +11,15 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgmill.operators import abstracts, claim_mapping, entities, facts, linking, links, mappings, ontology, pages, quadsets, revisions, statements, templates, titles, values
+from kgmill.operators import abstracts, claim_mapping, entities, facts, linking, links, mappings, node_mappings, ontology, pages, quadsets, revisions, statements, templates, titles, values
 from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
 from kgmill.plans import runs
 from kgmill.streaming import batch as feed_batch
 from kgmill.streaming import feed, live
 from kgmill.sources import dump
-from kgmill.session import scratch_path
+from kgmill.session import reliable_checkpoint, scratch_path
+from kgmill.sources.mappings import latest_definitions
 from kgmill.tables import read_table
 
 RUN_TS = _dt.datetime(2025, 2, 1, 0, 0, 0)
@@ -552,6 +553,43 @@ def map_sums(spark: SparkSession, folder: str) -> DataFrame:
     return mappings.map_sums(rev, defs, ws, ns)
 
 
+def _later(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Pages of both exports, and the definitions as last edited."""
+    rev, late, defs, edits = _t(spark, folder, "page_revisions", "late_pages", "definition_pages", "definition_edits")
+    return rev.unionByName(late), reliable_checkpoint(latest_definitions(defs, edits))
+
+
+def map_combined_dates(spark: SparkSession, folder: str) -> DataFrame:
+    ws, ns = _t(spark, folder, "wiki_sites", "ns_names")
+    return node_mappings.map_combined_dates(*_later(spark, folder), ws, ns)
+
+
+def map_intermediate_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    ws, ns, units = _t(spark, folder, "wiki_sites", "ns_names", "unit_defs")
+    return node_mappings.map_intermediate_nodes(*_later(spark, folder), ws, ns, units)
+
+
+def map_specific_units(spark: SparkSession, folder: str) -> DataFrame:
+    ws, ns, units = _t(spark, folder, "wiki_sites", "ns_names", "unit_defs")
+    return node_mappings.map_specific_units(*_later(spark, folder), ws, ns, units)
+
+
+def population_facts(spark: SparkSession, folder: str) -> DataFrame:
+    rev, late, ws = _t(spark, folder, "page_revisions", "late_pages", "wiki_sites")
+    return node_mappings.population_facts(rev.unionByName(late), ws)
+
+
+def pages_hit_by_rule_change(spark: SparkSession, folder: str) -> DataFrame:
+    rev, late, defs, edits, ns = _t(spark, folder, "page_revisions", "late_pages", "definition_pages", "definition_edits", "ns_names")
+    return node_mappings.pages_hit_by_rule_change(rev.unionByName(late), defs, edits, ns)
+
+
+def mapping_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    rev, late, defs, edits, ws, ns, units = _t(
+        spark, folder, "page_revisions", "late_pages", "definition_pages", "definition_edits", "wiki_sites", "ns_names", "unit_defs")
+    return node_mappings.mapping_refresh(rev.unionByName(late), defs, edits, ws, ns, units)
+
+
 def mint_node_iris(spark: SparkSession, folder: str) -> DataFrame:
     rev, defs, ws, ns = _t(spark, folder, "page_revisions", "definition_pages", "wiki_sites", "ns_names")
     inst = mappings.mapped_instances(rev, defs, ws, ns)

@@ -62,12 +62,11 @@ def read_ontology_properties(definitions: DataFrame) -> DataFrame:
 
 
 def read_unit_overrides(definitions: DataFrame) -> DataFrame:
-    """Preferred units per ``Class/property`` page: ``(class, property, unit)``."""
-    pages = definitions.filter((F.col("ns") == CLASS_NS) & F.col("title").contains("/"))
-    call = F.regexp_extract("text", "\\{\\{\\s*SpecificProperty[^}]*\\}\\}", 0)
-    args = inline_args(call)
-    return pages.select(
+    """Preferred units: ``(class, property, unit)``, from class pages and their ``Class/property`` subpages."""
+    pages = definitions.filter((F.col("ns") == CLASS_NS) & F.col("text").contains("SpecificProperty"))
+    calls = pages.select(
         F.substring_index("title", "/", 1).alias("class"),
-        arg_value(args, "ontologyProperty").alias("property"),
-        arg_value(args, "unit").alias("unit"),
-    ).filter(F.col("property").isNotNull() & F.col("unit").isNotNull())
+        F.explode(F.regexp_extract_all("text", F.lit("\\{\\{\\s*SpecificProperty[^}]*\\}\\}"), 0)).alias("call"))
+    args = inline_args(F.col("call"))
+    return calls.select("class", arg_value(args, "ontologyProperty").alias("property"), arg_value(args, "unit").alias("unit")).filter(
+        F.col("property").isNotNull() & F.col("unit").isNotNull()).distinct()
