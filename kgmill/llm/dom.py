@@ -10,7 +10,7 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold readable page text.
 SILENT = frozenset(
-    "aside button canvas dialog footer form head iframe input label math menu nav noscript object option script select style svg "
+    "aside button canvas dialog footer form head iframe input label menu nav noscript object option script select style svg "
     "template textarea title".split())
 #: Whole class names, ids and roles that mark page furniture. Names that content has too are left out: what a site repeats
 #: under them is found by comparing its pages.
@@ -21,6 +21,10 @@ FURNITURE = frozenset(
     "sponsored subscribe toolbar".split())
 #: The first of each on a page is its main content or title, so no element around it is furniture.
 CONTENT = frozenset("article h1 main".split())
+#: Titles of what follows. They recur on a site's pages without being part of its template.
+TITLES = frozenset("caption dt h1 h2 h3 h4 h5 h6 summary th".split())
+#: Blocks nested deeper are not aligned.
+DEEPEST_ALIGNED = 200
 #: A start tag of these ends an open element of the same kind in the same parent.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -86,6 +90,11 @@ class _Builder(HTMLParser):
             if name in BLOCKS and tag not in BLOCKS:
                 return
 
+    def parse_marked_section(self, i, report=1):
+        # Browsers read "<![" and what follows it up to the next ">" as a comment.
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_data(self, data):
         self.open[-1][1].parts.append(data)
 
@@ -115,21 +124,24 @@ def runs(node: Node) -> list[str | Node]:
 
 
 def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Pairs of nodes in the largest mapping of two trees that keeps order and parents (simple tree matching)."""
+    """Pairs of nodes in the largest mapping of two trees that keeps order and parents (simple tree matching).
+
+    Nodes more than ``DEEPEST_ALIGNED`` levels down have no pair.
+    """
     sizes: dict[tuple[int, int], int] = {}
     choices: dict[tuple[int, int], list] = {}
 
-    def match(x: Node, y: Node) -> int:
+    def match(x: Node, y: Node, depth: int = 0) -> int:
         if x.tag != y.tag or x.silent != y.silent:
             return 0
         key = (id(x), id(y))
         if key not in sizes:
-            left, right = x.children(), y.children()
+            left, right = (x.children(), y.children()) if depth < DEEPEST_ALIGNED else ([], [])
             rows = [[0] * (len(right) + 1)]
             for u in left:
                 above, row = rows[-1], [0]
                 for j, v in enumerate(right):
-                    row.append(max(above[j + 1], row[j], above[j] + match(u, v)))
+                    row.append(max(above[j + 1], row[j], above[j] + match(u, v, depth + 1)))
                 rows.append(row)
             sizes[key], choices[key] = 1 + rows[-1][-1], rows
         return sizes[key]
@@ -141,7 +153,7 @@ def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
         x, y = todo.pop()
         pairs.append((x, y))
         left, right, rows = x.children(), y.children(), choices[(id(x), id(y))]
-        i, j = len(left), len(right)
+        i, j = len(rows) - 1, len(rows[0]) - 1
         while i and j:
             if rows[i][j] == rows[i - 1][j]:
                 i -= 1

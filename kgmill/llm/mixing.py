@@ -133,7 +133,8 @@ def mix_to_shares(
     ``labelled`` holds texts with their domain in ``domain_col``. ``shares`` are the domains' target
     weights; labelled domains without one get no tokens, and the shares of domains without labelled
     texts go to the others. ``total_tokens`` defaults to the corpus's own, or, with a ``least_rate`` above 0, to the
-    least total that thins no domain below that rate. ``docs`` is read twice. Null and empty texts
+    least total that thins no domain below that rate. If no labelled domain has a share, the mixture stays as it
+    is. ``docs`` is read twice. Null and empty texts
     have no tokens and the labelled texts' average domains. An empty corpus stays empty.
     """
     domains, prior, table = word_table(labelled, domain_col, text_col)
@@ -144,9 +145,11 @@ def mix_to_shares(
     members = stored(memberships(docs.select(text_col), text_col, prior, table, "m").select("m.*"), "memberships")
     sums = members.select(*[F.sum(F.col("n_tokens") * F.col("p")[i]) for i in range(len(domains))]).first()
     natural = np.array([x or 0.0 for x in sums])
+    if not weight.any():
+        weight = natural / max(natural.sum(), 1e-12)
     total = total_tokens or natural.sum()
     if least_rate > 0 and total_tokens is None:
-        total = least_rate * (natural[weight > 0] / weight[weight > 0]).max()
+        total = least_rate * (natural[weight > 0] / weight[weight > 0]).max(initial=0.0)
     steps = fit_rates(members, weight * total, least_rate, tolerance, most_steps)
 
     def rate(p: pa.Array) -> pa.Array:

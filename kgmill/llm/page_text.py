@@ -2,7 +2,7 @@
 
 Pages of one host come from one template. Each page's block tree is aligned with that of the
 host's shortest page by simple tree matching. A text that stands at the same place and reads the
-same on nearly all pages is part of the template; what varies there is content. Menus, footers,
+same on nearly all pages is part of the template, unless it is a heading; what varies there is content. Menus, footers,
 forms, adverts, comments and the like may vary too; their elements and class names tell them apart.
 The counts behind the template are taken over all pages of the host, not a sample.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgmill.llm.dom import Node, align, parse, runs
+from kgmill.llm.dom import TITLES, Node, align, parse, runs
 from kgmill.llm.stored import sent_if_small, stored
 
 #: Bytes of sample pages up to which they go to the executors; beyond, the pages are shuffled by host.
@@ -54,20 +54,21 @@ def page_blocks(html: str | None, sample: str | None) -> list[tuple[str, int, bo
             places[id(own)] = [(x, numbers[id(other), i]) for i, x in enumerate(runs(other)) if isinstance(x, str)]
     main, out = _main(root), []
 
-    def walk(node: Node) -> None:
-        if node.silent or (node.tag == "header" and main is root):
-            return
-        seen = 0
-        known = places.get(id(node), [])
-        for part in runs(node):
-            if isinstance(part, Node):
-                walk(part)
-            else:
-                text, number = known[seen] if seen < len(known) else (None, -1)
-                out.append((part, number, part == text))
-                seen += 1
-
-    walk(main)
+    # The parts still to be read, the next one last: a page may nest its blocks deeper than Python its calls.
+    todo: list[tuple] = [(main, -1, False)]
+    while todo:
+        part, number, same = todo.pop()
+        if isinstance(part, str):
+            out.append((part, number, same))
+            continue
+        if part.silent or (part.tag == "header" and main is root):
+            continue
+        known = iter(() if part.tag in TITLES else places.get(id(part), ()))
+        own = []
+        for inner in runs(part):
+            text, number = (None, -1) if isinstance(inner, Node) else next(known, (None, -1))
+            own.append((inner, number, inner == text))
+        todo.extend(reversed(own))
     return out
 
 

@@ -38,6 +38,16 @@ def test_wrappers_of_the_article_are_not_furniture(spark, around):
     assert extract_text(rows).first()["text"] == "Main text."
 
 
+def test_recurring_headings_stay_and_bad_markup_is_read(spark):
+    # Made-up recipes with the same headings and notice, a malformed declaration, and very deep nesting.
+    recipe = "<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>{0} eggs<h2>Method</h2><p>Boil {0} minutes.<p>Printed from the site.</article>"
+    rows = [(i, f"http://a.example/{i}", recipe.format(i)) for i in range(12)] + [
+        (20, "http://b.example/1", "<p>a<![foo]>b</p><math>x = 1</math>"), (21, "http://a.example/deep", "<div>" * 5000 + "deep" + "</div>" * 5000)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[7] == "Dish 7\nIngredients\n7 eggs\nMethod\nBoil 7 minutes."
+    assert (got[20], got[21]) == ("ab\nx = 1", "deep")
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_section_tokens_add_up(spark, docs, texts):
     vocabulary = read_vocabulary(spark, str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
