@@ -25,20 +25,27 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that three or more documents share, except in the latest of them."""
-    out = drop_shared_lines(docs)
+    """Take out lines that three or more documents share, except in the one with the largest id; documents left without a word go."""
+    out = drop_shared_lines(docs).where(F.col("text").rlike(r"[^\x09-\x0D\x20]"))
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that near copies connect, keep the one with the smallest id."""
-    spare = near_copies(docs).where("component_id <> id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(sent_if_small(stored(spare, "spare-copies")), "doc_id", "left_anti")
+    """Of documents that near copies connect, keep the one with the largest id, which has the lines they shared."""
+    # A group's smallest id names it and has no row here.
+    others = stored(near_copies(docs).where("component_id <> id").select("id", "component_id").distinct(), "near-copies")
+    groups = others.groupBy("component_id").agg(F.max("id").alias("kept"))
+    spare = others.join(groups.select(F.col("kept").alias("id")), "id", "left_anti").select("id").union(groups.select("component_id"))
+    return docs.join(sent_if_small(stored(spare.withColumnRenamed("id", "doc_id"), "spare-copies")), "doc_id", "left_anti")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that hold ten words in a row of a benchmark item."""
-    found = find_passages(docs, read(spark, folder, "benchmark"), into="_overlap")
+    """Leave out documents that hold ten words in a row of a benchmark item.
+
+    Items of fewer words are no evidence: any text may hold them.
+    """
+    items = read(spark, folder, "benchmark").where(F.size(F.split(F.trim("text"), r"\s+")) >= 10)
+    found = find_passages(docs, items, into="_overlap")
     return found.where(F.size("_overlap.hits") == 0).drop("_overlap")
 
 
