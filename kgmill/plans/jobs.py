@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgmill.operators import abstracts, claim_mapping, entities, facts, linking, links, mappings, node_mappings, ontology, pages, quadsets, revisions, statements, templates, titles, values
+from kgmill.operators import abstracts, cells, claim_mapping, entities, facts, linking, links, mappings, mentions, node_mappings, ontology, pages, quadsets, revisions, statements, templates, titles, values
 from kgmill.sources import ontology as ontology_source
 from kgmill.sources import pageprops
 from kgmill.plans import runs
@@ -86,6 +86,27 @@ def section_table(spark: SparkSession, folder: str) -> DataFrame:
     return pages.section_table(rev)
 
 
+def cell_table(spark: SparkSession, folder: str) -> DataFrame:
+    (rev,) = _t(spark, folder, "page_revisions")
+    return cells.cell_table(rev)
+
+
+def category_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return mentions.category_mentions(rev, ws, ns)
+
+
+def link_values(spark: SparkSession, folder: str) -> DataFrame:
+    rev, ws, ns = _t(spark, folder, "page_revisions", "wiki_sites", "ns_names")
+    return mentions.link_values(rev, ws, ns)
+
+
+def write_page_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunks and pages written for each wiki."""
+    (rev,) = _t(spark, folder, "page_revisions")
+    return dump.write_export_files(dump.current_revisions(rev), scratch_path(spark, "page-dump"))
+
+
 def write_page_tables(spark: SparkSession, folder: str) -> DataFrame:
     (rev,) = _t(spark, folder, "page_revisions")
     return pages.write_page_tables_page(rev)

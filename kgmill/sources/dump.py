@@ -6,6 +6,7 @@ file order. The current state of a page is its last revision in file order.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,47 @@ def parse_page_xml(xml) -> "F.Column":
     return F.from_xml(xml, PAGE_XML_SCHEMA, XML_OPTIONS)
 
 
+def page_xml() -> "F.Column":
+    """One revision row as a ``<page>`` element that :func:`parse_page_xml` reads back."""
+    contributor = F.struct(F.col("contributor_name").alias("username"), F.col("contributor_id").alias("id"), F.col("contributor_ip").alias("ip"))
+    revision = F.struct(
+        F.col("revision_id").alias("id"), F.col("parent_revision_id").cast("bigint").alias("parentid"),
+        F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp"), contributor.alias("contributor"), "comment", "model", "format", "text")
+    redirect = F.when(F.col("redirect_title").isNotNull(), F.struct(F.col("redirect_title").alias("_title")))
+    return F.to_xml(F.struct("title", "ns", F.col("page_id").alias("id"), redirect.alias("redirect"), revision.alias("revision")), {"rowTag": "page"})
+
+
+def write_export_files(pages: DataFrame, path: str, chunk_bytes: int = 64 << 20, compression: str = "gzip") -> DataFrame:
+    """Write pages as export XML under ``{path}/wiki=…``; returns ``wiki, chunks, pages``.
+
+    Every file is a whole document with the pages of one wiki: as many as fit into ``chunk_bytes``
+    before compression, or one larger page. Each task packs the pages it holds as they pass by.
+    """
+    def pack(frames):
+        wiki, held, size = None, [], 0
+
+        def chunk():
+            return pd.DataFrame({"wiki": [wiki], "value": ["\n".join([f'<mediawiki dbname="{wiki}wiki">', *held, "</mediawiki>"])]})
+
+        for frame in frames:
+            for of, xml, length in zip(frame["wiki"], frame["xml"], frame["length"]):
+                if held and (of != wiki or size + length > chunk_bytes):
+                    yield chunk()
+                    held, size = [], 0
+                wiki = of
+                held.append(xml)
+                size += length
+        if held:
+            yield chunk()
+
+    rows = pages.select("wiki", "page_id", page_xml().alias("xml")).withColumn("length", F.octet_length("xml"))
+    chunks = rows.repartition("wiki", "page_id").sortWithinPartitions("wiki", "page_id").mapInPandas(pack, "wiki string, value string")
+    chunks.write.partitionBy("wiki").option("maxRecordsPerFile", 1).option("compression", compression).text(path)
+    written = pages.sparkSession.read.schema("value string, wiki string").text(path)
+    return written.groupBy("wiki").agg(
+        F.count_if(F.col("value").startswith("<mediawiki")).alias("chunks"), F.count_if(F.trim("value") == "</page>").alias("pages"))
+
+
 def revisions_from_page(page, wiki) -> list:
     """Columns of one revision row from a parsed page struct and its revision."""
     rev = F.col("rev")
