@@ -1,13 +1,14 @@
 """Each job against a plain Python version of what it promises, on small made-up rows."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from kgmill.llm import mixing, passages, queries, rules, scan
+from kgmill.llm import mixing, passages, queries, rules, scan, shingle_join
 from kgmill.llm.decontaminate import find_passages
 from kgmill.llm.line_dedup import drop_shared_lines
 from kgmill.llm.shingle_join import near_copies
@@ -64,15 +65,37 @@ def test_components_match_all_pairs(docs, texts, n, share):
     for i, text in texts:
         words = SPACED.findall(low(text))
         sets[i] = set(zip(*(words[k:] for k in range(n)))) if len(words) >= n else {tuple(words)} if words else set()
-    group = {i: i for i in sets}
+    group, links = {i: i for i in sets}, Counter()
     for a in sets:
         for b in sets:
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= share * len(sets[a] | sets[b]):
+                links.update((a, b))
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
     found = near_copies(docs, shingle_words=n, similarity=share / 100).collect()
     assert len(found) == docs.count()
-    assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in found if r["id"] is not None} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {r["id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in found if r["id"] is not None} == {
+        i: (len(sets[i]), group[i], links[i]) for i in sets}
+
+
+def test_every_link_of_a_large_group_counts_once(spark, monkeypatch):
+    # Made-up texts: two families of copies with a few words changed, joined in small blocks.
+    monkeypatch.setattr(shingle_join, "COUNTED_BLOCK", 2000)
+    monkeypatch.setattr(shingle_join, "BUNDLE", 1000)
+    draw = random.Random(11)
+    texts = []
+    for i in range(160):
+        words = [f"{i % 2}w{k}" for k in range(60)]
+        for _ in range(draw.randrange(4)):
+            words[draw.randrange(60)] = f"x{draw.randrange(9)}"
+        texts.append((i, " ".join(words)))
+    sets = {i: set(zip(text.split(), text.split()[1:])) for i, text in texts}
+    links = {a: sum(a != b and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) for b in sets) for a in sets}
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    full = {r["id"]: r for r in near_copies(docs, shingle_words=2, similarity=0.9).collect()}
+    assert {i: r["n_links"] for i, r in full.items()} == links
+    quick = near_copies(docs, shingle_words=2, similarity=0.9, counted=False).collect()
+    assert {r["id"]: r["component_id"] for r in quick} == {i: r["component_id"] for i, r in full.items()}
 
 
 def test_benchmark_words_match_plain_python(spark, docs, texts):
