@@ -33,7 +33,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that near copies connect, keep the one with the largest id, which has the lines they shared."""
     # A group's smallest id names it and has no row here.
-    others = stored(near_copies(docs).where("component_id <> id").select("id", "component_id").distinct(), "near-copies")
+    others = stored(near_copies(docs, counted=False).where("component_id <> id").select("id", "component_id").distinct(), "near-copies")
     groups = others.groupBy("component_id").agg(F.max("id").alias("kept"))
     spare = others.join(groups.select(F.col("kept").alias("id")), "id", "left_anti").select("id").union(groups.select("component_id"))
     return docs.join(sent_if_small(stored(spare.withColumnRenamed("id", "doc_id"), "spare-copies")), "doc_id", "left_anti")
