@@ -60,3 +60,23 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
         if step > steps // 2:
             settled += np.append(weights, bias) / (steps - steps // 2)
     return Linear(settled[:-1], float(settled[-1]), mean, scale)
+
+
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of positives among the unlabelled examples, from these two samples alone.
+
+    A model fitted to half of the examples ranks the other half. Above any score, unlabelled texts
+    are at least as frequent as the prior times the positives, and where all texts are positive
+    exactly so. The ratio is therefore taken where it is least, chance included (best bin estimation).
+    """
+    if min(len(positive), len(unlabelled)) < 4:
+        return 0.5
+    # The order of the examples may follow their labels.
+    draw = np.random.default_rng(0)
+    positive, unlabelled = draw.permutation(positive), draw.permutation(unlabelled)
+    ranking = fit(positive[::2], unlabelled[::2], 0.5)
+    p, u = (np.sort(ranking.score(x[1::2])) for x in (positive, unlabelled))
+    above_p, above_u = (1 - np.searchsorted(x, np.unique(p)) / len(x) for x in (p, u))
+    chance = np.sqrt(np.log(40) / 2 / len(p)) + np.sqrt(np.log(40) / 2 / len(u))
+    best = np.argmin((above_u + chance) / above_p)
+    return float(min(1.0, above_u[best] / above_p[best]))

@@ -41,18 +41,21 @@ def _listed(data, offsets):
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", into: str = "quality"
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", into: str = "quality",
+    most_positives: int = 4000, most_unlabelled: int = 12000,
 ) -> DataFrame:
     """``docs`` with the probability, from 0 to 1, that the text is of good quality.
 
     The model sees how a text is written (symbols, repeats, capitals, stops, lengths), not its
-    words. It learns from a bounded sample (see :func:`positives_and_unlabelled`) of texts that
-    ``labels`` calls good (1) and of texts whatever their label. Null and empty texts score alike.
+    words. It learns from at most ``most_positives`` texts that ``labels`` calls good (1) and at most
+    ``most_unlabelled`` texts whatever their label. Null and empty texts score alike.
     """
-    positive, unlabelled, prior = positives_and_unlabelled(
-        docs.select(id_col, text_col), labels, label_col, text_function(_listed, "array<double>")(F.col(text_col)), id_col)
+    samples = positives_and_unlabelled(
+        docs.select(id_col, text_col), labels, label_col, text_function(_listed, "array<double>")(F.col(text_col)), id_col,
+        most_positives, most_unlabelled)
     size = features(np.zeros(0, np.uint8), np.zeros(2, np.int64)).shape[1]
-    model = pu.fit(np.reshape(positive, (-1, size)), np.reshape(unlabelled, (-1, size)), prior)
+    positive, unlabelled = (np.reshape(x, (-1, size)) for x in samples)
+    model = pu.fit(positive, unlabelled, pu.class_prior(positive, unlabelled))
 
     def score(data, offsets):
         return pa.array(model.score(features(data, offsets)))

@@ -17,8 +17,8 @@ SLOTS = 1 << 20
 STEM_BYTES = (4, 6)
 #: Standard deviations by which a telling word's toxic texts exceed what chance would give.
 LEAST_EXCESS = 6
-#: Share of a telling word's texts that are toxic; a lower one lets beginnings in that harmless words have too.
-LEAST_TOXIC = 0.7
+#: Share of a telling word's texts that are toxic: more often than not.
+LEAST_TOXIC = 0.5
 
 
 def _slots(data, found):
@@ -38,7 +38,6 @@ def _listed(data, offsets):
 def _telling(texts: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, least_texts: int) -> np.ndarray:
     """Marks the slots of words whose texts are mostly toxic, counted over all toxic and all other texts."""
     known = known_labels(labels, label_col, id_col)
-    prior = known.agg(F.avg((F.col("label") == 1).cast("int"))).first()[0] or 0.0
     texts = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ids = sent_if_small(stored(known.where("label = 1").select("id").distinct(), "toxic-ids"))
     slots = text_function(_listed, "array<int>")(F.col("text")).alias("slots")
@@ -51,10 +50,12 @@ def _telling(texts: DataFrame, labels: DataFrame, id_col: str, text_col: str, la
     )
     every = texts.select(F.explode(slots).alias("slot")).groupBy("slot").agg(F.count("*").alias("every"))
     chance = F.col("every") * share
-    found = toxic.join(every, "slot").where(
-        (F.col("toxic") - chance >= LEAST_EXCESS * F.sqrt(chance + 1)) & (prior * F.col("toxic") >= LEAST_TOXIC * chance))
+    # How much more often than by chance a word's texts are toxic. No word exceeds one that only toxic texts hold.
+    found = stored(toxic.join(every, "slot").where(F.col("toxic") - chance >= LEAST_EXCESS * F.sqrt(chance + 1)).select(
+        "slot", (F.col("toxic") / chance).alias("lift"), ((F.col("toxic") - 2 * F.sqrt("toxic")) / chance).alias("sure")), "toxic-words")
+    most = found.agg(F.max("sure")).first()[0] or 1.0
     telling = np.zeros(SLOTS, bool)
-    telling[found.select("slot").toPandas()["slot"].to_numpy(np.int64)] = True
+    telling[found.where(F.col("lift") >= LEAST_TOXIC * max(1.0, most)).select("slot").toPandas()["slot"].to_numpy(np.int64)] = True
     return telling
 
 
@@ -69,14 +70,14 @@ def _features(data, offsets, telling):
 
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", into: str = "toxicity",
-    least_texts: int = 6,
+    least_texts: int = 6, most_positives: int = 4000, most_unlabelled: int = 12000,
 ) -> DataFrame:
     """``docs`` with the probability, from 0 to 1, that the text is toxic.
 
     The model sees how many of a text's words are telling, and nothing else. A telling word stands in
     ``least_texts`` different texts or more that ``labels`` calls toxic (1), and seldom in others; all
-    texts count. The model's few weights come from a bounded sample (see
-    :func:`positives_and_unlabelled`). Null and empty texts hold no word and score alike.
+    texts count. The model's few weights come from at most ``most_positives`` toxic texts and at most
+    ``most_unlabelled`` texts whatever their label. Null and empty texts hold no word and score alike.
     """
     texts = docs.select(id_col, text_col)
     telling = docs.sparkSession.sparkContext.broadcast(_telling(texts, labels, id_col, text_col, label_col, least_texts))
@@ -85,9 +86,10 @@ def score_toxicity(
         found = _features(data, offsets, telling.value)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32()), pa.array(found.ravel()))
 
-    positive, unlabelled, prior = positives_and_unlabelled(
-        texts, labels, label_col, text_function(describe, "array<double>")(F.col(text_col)), id_col)
-    model = pu.fit(np.reshape(positive, (-1, 5)), np.reshape(unlabelled, (-1, 5)), prior)
+    samples = positives_and_unlabelled(
+        texts, labels, label_col, text_function(describe, "array<double>")(F.col(text_col)), id_col, most_positives, most_unlabelled)
+    positive, unlabelled = (np.reshape(x, (-1, 5)) for x in samples)
+    model = pu.fit(positive, unlabelled, pu.class_prior(positive, unlabelled))
 
     def score(data, offsets):
         return pa.array(model.score(_features(data, offsets, telling.value)))

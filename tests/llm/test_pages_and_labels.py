@@ -74,10 +74,11 @@ def labelled(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int").cache()
 
 
+@pytest.mark.parametrize("known", ["true", "label = 1"])
 @pytest.mark.parametrize("score, label", [(score_toxicity, "toxic"), (score_quality, "quality")])
-def test_held_out_accuracy(spark, labelled, score, label):
+def test_held_out_accuracy(spark, labelled, score, label, known):
     texts = labelled.select("doc_id", "text").union(spark.createDataFrame([(None, None), (5000, "")], "doc_id long, text string"))
-    scored = score(texts, labelled.where("doc_id % 7 < 4").select("doc_id", label), into="score")
+    scored = score(texts, labelled.where("doc_id % 7 < 4").where(known.replace("label", label)).select("doc_id", label), into="score")
     assert scored.where("score is null or score < 0 or score > 1").count() == 0
     held = scored.join(labelled.select("doc_id", label), "doc_id").where("doc_id % 7 >= 4")
     right = held.agg(F.avg(((F.col("score") >= 0.5).cast("int") == F.col(label)).cast("int"))).first()[0]
