@@ -228,6 +228,16 @@ def write_page_tables_page(revisions: DataFrame) -> DataFrame:
     )
 
 
+def write_revision_tables(revisions: DataFrame, path: str) -> None:
+    """Write ``{path}/revision``, a row per revision, and ``{path}/text``, a row per distinct text, as Parquet.
+
+    ``text_id``, the digest of a text, joins the two; revisions without a text have none.
+    """
+    text_id = F.sha2("text", 256).alias("text_id")
+    revisions.select("wiki", "page_id", "revision_id", "ts", text_id).distinct().write.parquet(f"{path}/revision")
+    revisions.filter(F.col("text").isNotNull()).select(text_id, "text").dropDuplicates(["text_id"]).write.parquet(f"{path}/text")
+
+
 def attach_context(elements: DataFrame, headings: DataFrame) -> DataFrame:
     """Each element with the latest heading at or before its line and its line relative to that heading.
 

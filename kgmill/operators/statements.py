@@ -147,6 +147,15 @@ def write_rdf_lines(lines: DataFrame) -> DataFrame:
     return render_ntriples(accepted_quads(lines)).select("line_id", "line")
 
 
+def write_line_files(lines: DataFrame, path: str) -> None:
+    """Write the accepted statements as compressed N-Triples under ``{path}/dataset=…``, one folder for each source file.
+
+    Spark adds the ``_SUCCESS`` marker once all files are complete.
+    """
+    render_ntriples(accepted_quads(lines)).select(F.col("file").alias("dataset"), "line").write.partitionBy("dataset").option(
+        "compression", "gzip").text(path)
+
+
 def redirect_edges(lines: DataFrame) -> DataFrame:
     """Distinct redirect edges of the ``redirects_*`` statement files."""
     return accepted_quads(lines).filter(

@@ -109,7 +109,10 @@ def write_page_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_page_tables(spark: SparkSession, folder: str) -> DataFrame:
     (rev,) = _t(spark, folder, "page_revisions")
-    return pages.write_page_tables_page(rev)
+    path = scratch_path(spark, "page-tables")
+    pages.write_revision_tables(rev, path)
+    pages.write_page_tables_page(rev).write.parquet(f"{path}/page")
+    return spark.read.parquet(f"{path}/page")
 
 
 def resolve_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,9 +175,11 @@ def link_counts(spark: SparkSession, folder: str) -> DataFrame:
 # Statement files
 
 def read_quads(spark: SparkSession, folder: str) -> DataFrame:
+    from kgmill.sources.statements import quad_rejects
     from kgmill.sources.statements import read_quads as parse
 
     (lines,) = _t(spark, folder, "statement_lines")
+    quad_rejects(lines).write.parquet(scratch_path(spark, "rejected-lines"))
     return parse(lines)
 
 
@@ -210,6 +215,7 @@ def repair_literals(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_rdf_lines(spark: SparkSession, folder: str) -> DataFrame:
     (lines,) = _t(spark, folder, "statement_lines")
+    statements.write_line_files(lines, scratch_path(spark, "statement-files"))
     return statements.write_rdf_lines(lines)
 
 
