@@ -2,7 +2,9 @@
 
 import random
 
-from kgmill.functions.templates import parse_calls
+import pyarrow as pa
+
+from kgmill.functions.templates import call_batches, parse_calls
 
 
 def render(node):
@@ -86,3 +88,10 @@ def test_empty_and_missing_text():
     assert parse_calls(None) == []
     assert parse_calls("") == []
     assert parse_calls("}} stray {{") == []
+
+
+def test_calls_are_handed_on_in_small_parts_however_many_pages_arrive():
+    texts = [f"{{{{Infobox person|name=P{i}|born=[[B]]}}}}" for i in range(95)] + [None, "", "{{Long|" + "x" * 5000 + "}}"]
+    parts = list(call_batches(iter([pa.array(texts), pa.array([], pa.string())]), most=400))
+    assert max(len(p) for p in parts) < 20
+    assert [calls for p in parts for calls in p.to_pylist()] == [parse_calls(t) for t in texts]
