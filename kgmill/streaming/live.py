@@ -1,13 +1,14 @@
 """The live graph: statements of every page, kept up to date from the edit feed.
 
 Every edit is extracted again and compared with what is stored for its page. The stored statements
-are Spark's keyed streaming state, so an update touches only the pages that changed, a restart goes
-on after the last finished micro-batch, and a lost executor costs no state. What changes goes to a
-table of changes, each exactly once; changesets for subscribers are made from it.
+are Spark's keyed streaming state, so an update touches only the buckets of pages that changed, a
+restart goes on after the last finished micro-batch, and a lost executor costs no state. What changes
+goes to a table of changes, each exactly once; changesets for subscribers are made from it.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from itertools import groupby
 
@@ -32,8 +33,11 @@ UPDATES_BEFORE_REFRESH = 5
 #: What becomes of an extractor's statements: compared with the stored ones, left as stored, or taken back.
 ACTIVE, KEEP, PURGE = "active", "keep", "purge"
 
-EDIT = ["received_us", "feed_seq", "event_us", "deleted", "extractor", "line"]
-STATE = "event_us long, deleted boolean, updates int, statements array<string>"
+#: Pages share their stored state and one call of the updater with the others of their bucket.
+PAGE_BUCKETS = 8192
+
+EDIT = ["wiki", "page_id", "received_us", "feed_seq", "event_us", "deleted", "extractor", "line"]
+STATE = "pages array<struct<wiki: string, page_id: string, event_us: long, deleted: boolean, updates: int, statements: array<string>>>"
 CHANGES = "wiki string, page_id long, feed_seq long, received_us long, cause string, action string, extractor string, line string"
 
 
@@ -73,34 +77,56 @@ def _apply_edit(held: set, new: set, deleted: bool, updates: int | None):
     return (0, "delete", changes) if deleted else (0, "refresh", changes) if refresh else (updates + 1, "update", changes)
 
 
-def _page_updater(status: Mapping[str, str]):
+def _update_page(stored: tuple | None, edits: list[tuple], status: Mapping[str, str]) -> tuple[tuple | None, list[tuple]]:
+    """The page's next stored state and its changes, after its edits in order of arrival; those no newer than the last one applied are late."""
+    event_us, gone, updates, statements = stored or (None, True, None, [])
+    held = {tuple(s.split("\t", 1)) for s in statements}
+    out, applied = [], False
+    for (received_us, feed_seq, edited_us, deleted), rows in groupby(edits, key=lambda row: row[:4]):
+        if event_us is not None and edited_us <= event_us:
+            continue
+        event_us, applied, found = edited_us, True, set()
+        if not deleted:
+            found = {row[4:] for row in rows if row[4] and status.get(row[4], ACTIVE) == ACTIVE}
+            found |= {s for s in held if status.get(s[0], ACTIVE) == KEEP}
+        if not (gone and deleted):
+            updates, cause, changes = _apply_edit(held, found, deleted, None if gone else updates)
+            out += [(feed_seq, received_us, cause, action, *s) for action, s in sorted(changes)]
+        held, gone = found, deleted
+    # Of a deleted page only the time stays, so that a late edit does not bring it back.
+    return (event_us, gone, updates or 0, sorted("\t".join(s) for s in held)) if applied else stored, out
+
+
+def _values(column: pd.Series) -> list:
+    """Plain values; whole numbers stay whole beside missing ones."""
+    values = column.tolist()
+    return [int(v) if v == v else v for v in values] if column.dtype.kind == "f" else values
+
+
+def _bucket_updater(status: Mapping[str, str]):
     def update(key, frames, state):
-        """Apply the edits of one page in order of arrival; those no newer than the last one applied are late."""
-        edits = sorted((row for f in frames for row in zip(*(f[c].tolist() for c in EDIT))), key=lambda row: row[:2])
-        event_us, gone, updates, stored = state.get if state.exists else (None, True, None, [])
-        held = {tuple(s.split("\t", 1)) for s in stored}
-        out, applied = [], False
-        for (received_us, feed_seq, edited_us, deleted), rows in groupby(edits, key=lambda row: row[:4]):
-            if event_us is not None and edited_us <= event_us:
-                continue
-            event_us, applied, found = edited_us, True, set()
-            if not deleted:
-                found = {row[4:] for row in rows if row[4] and status.get(row[4], ACTIVE) == ACTIVE}
-                found |= {s for s in held if status.get(s[0], ACTIVE) == KEEP}
-            if not (gone and deleted):
-                updates, cause, changes = _apply_edit(held, found, deleted, None if gone else updates)
-                out += [(*key, feed_seq, received_us, cause, action, *s) for action, s in sorted(changes)]
-            held, gone = found, deleted
-        if applied:
-            # Of a deleted page only the time stays, so that a late edit does not bring it back.
-            state.update((event_us, gone, updates or 0, sorted("\t".join(s) for s in held)))
+        """Apply the edits of a bucket's pages to their stored statements."""
+        edits = defaultdict(list)
+        for frame in frames:
+            for wiki, page_id, *edit in zip(*(_values(frame[c]) for c in EDIT)):
+                edits[wiki, page_id].append(tuple(edit))
+        pages = {tuple(p[:2]): tuple(p[2:]) for p in state.get[0]} if state.exists else {}
+        out = []
+        for page, rows in edits.items():
+            stored, changes = _update_page(pages.get(page), sorted(rows, key=lambda row: row[:2]), status)
+            if stored:
+                pages[page] = stored
+            out += [(*page, *change) for change in changes]
+        if pages:
+            state.update(([(*page, *stored) for page, stored in pages.items()],))
         if out:
             yield pd.DataFrame(out, columns=[c.split()[0] for c in CHANGES.split(", ")])
 
     return update
 
 
-def statement_changes(stream: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame, status: Mapping[str, str] | None = None) -> DataFrame:
+def statement_changes(stream: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame, status: Mapping[str, str] | None = None,
+                      buckets: int = PAGE_BUCKETS) -> DataFrame:
     """What every edit changes in the stored statements of its page, as a stream of ``CHANGES`` rows.
 
     ``cause`` is ``insert``, ``update``, ``refresh`` or ``delete``; ``action`` is ``added``,
@@ -109,6 +135,9 @@ def statement_changes(stream: DataFrame, wiki_sites: DataFrame, ns_names: DataFr
     ``UPDATES_BEFORE_REFRESH`` plain updates. Edits without readable text change nothing. ``status``
     says for each extractor whether its statements are compared (``active``, also if not given),
     left as they are (``keep``) or taken back at the page's next edit (``purge``).
+
+    Pages are dealt over ``buckets``, since a call for each page costs far more than its edits. An
+    update rewrites the state of the buckets it touches; a restart must keep their number.
     """
     micros = lambda c: F.unix_micros(F.col(c).cast("timestamp")).alias(f"{c}_us")
     edit = F.struct("page_id", "feed_seq", micros("received"), F.unix_micros("event_ts").alias("event_us"), "deleted")
@@ -117,8 +146,12 @@ def statement_changes(stream: DataFrame, wiki_sites: DataFrame, ns_names: DataFr
         "wiki", "page_id", "page.ns", "page.title", F.coalesce(F.col("page.revision")[0]["text"], F.lit("")).alias("text"))
     heads = records.filter("page_id.deleted").select("wiki", "page_id").unionByName(pages.select("wiki", "page_id"))
     rows = page_statements(pages, wiki_sites, ns_names).unionByName(heads, allowMissingColumns=True)
-    return rows.select("wiki", "page_id.*", "extractor", "line").groupBy("wiki", "page_id").applyInPandasWithState(
-        _page_updater(status or {}), CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
+    # As text, a missing page id does not turn the others of its bucket into fractions.
+    dealt = rows.select("wiki", "page_id.*", "extractor", "line").withColumn("page_id", F.col("page_id").cast("string")).withColumn(
+        "bucket", F.pmod(F.xxhash64("wiki", "page_id"), F.lit(buckets)))
+    changes = dealt.groupBy("bucket").applyInPandasWithState(
+        _bucket_updater(status or {}), CHANGES.replace("page_id long", "page_id string"), STATE, "append", GroupStateTimeout.NoTimeout)
+    return changes.withColumn("page_id", F.col("page_id").cast("long"))
 
 
 def follow_feed(
@@ -139,7 +172,8 @@ def snapshot(spark: SparkSession, progress: str) -> DataFrame:
     """The current graph, read from the streaming state: ``wiki, page_id, extractor, line``."""
     state = spark.read.format("statestore").load(progress)
     statement = F.split("s", "\t", 2)
-    return state.select("key.*", F.explode("value.groupState.statements").alias("s")).select(
+    pages = state.select(F.inline("value.groupState.pages"))
+    return pages.select("wiki", F.col("page_id").cast("long").alias("page_id"), F.explode("statements").alias("s")).select(
         "wiki", "page_id", statement[0].alias("extractor"), statement[1].alias("line"))
 
 
