@@ -67,3 +67,24 @@ def test_iri_policy_flags_instead_of_dropping(spark):
             ("en", 1, "x", "no-scheme", "http://a/p", "v", XSD + "string", None)]
     got = sorted((r.subject, r.rejected) for r in iri_policy(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [("http://a/ok", False), ("no-scheme", True)]
+
+
+def test_post_processing_parses_lines_once(spark, folder, tmp_path, monkeypatch):
+    from kgmill.plans import runs
+    from kgmill.sources import statements
+    from kgmill.tables import read_table
+
+    parses = []
+    monkeypatch.setattr(statements, "parse_lines", lambda *a, **k: parses.append(1) or parse_lines(*a, **k))
+    resource = "<http://kg.example/resource/{}>".format
+    rows = [
+        (1, "redirects_en.ttl", f"{resource('Old')} <http://kg.example/ontology/wikiPageRedirects> {resource('New')} ."),
+        (2, "mappingbased_objects_en.ttl", f"{resource('A')} <http://kg.example/ontology/near> {resource('Old')} ."),
+        (3, "mappingbased_objects_en.ttl", "no statement"), (4, "mappingbased_objects_en.ttl", "# comment"),
+    ]
+    lines = spark.createDataFrame(rows, "line_id long, file string, line string")
+    path = str(tmp_path / "out")
+    runs.statement_post_processing(spark, lines, *(read_table(spark, folder, t) for t in ("definition_pages", "wiki_sites")), path)
+    written = [r.value for r in spark.read.text(f"{path}/nt").collect()]
+    assert written == [f"{resource('A')} <http://kg.example/ontology/near> {resource('New')} ."]
+    assert len(parses) == 1
