@@ -47,10 +47,12 @@ def long_abstracts(revisions: DataFrame, wiki_sites: DataFrame) -> DataFrame:
         & ~redirect_flag(F.col("text"), F.col("redirect_words"))
         & ~disambiguation_flag(F.col("text"), F.col("disambiguation_templates"))
     )
-    lead = pages.withColumn("_lead", lead_text(F.col("text")))
+    # As a generator, the lead is made once, though a filter and the value look at it.
+    lead = pages.select("wiki", "page_id", "title", "resource_prefix", "iso_code", F.explode(
+        F.filter(F.array(lead_text(F.col("text"))), lambda t: F.length(t) > 0)).alias("_lead"))
     starts_lower = F.substring("_lead", 1, 1).rlike("^\\p{Ll}$")
     value = F.when(starts_lower & ~F.col("_lead").contains(F.col("title")), F.concat_ws(" ", "title", "_lead")).otherwise(F.col("_lead"))
-    return lead.filter(F.length("_lead") > 0).select(
+    return lead.select(
         "wiki", "page_id", title_iri("resource_prefix", "title").alias("subject"), F.lit(ABSTRACT).alias("predicate"),
         value.alias("value"), F.col("iso_code").alias("language"),
     )
@@ -75,9 +77,9 @@ def short_text(abstract, limit: int = SHORT_LIMIT) -> F.Column:
     return F.aggregate(sentences, start, step)["text"]
 
 
-def short_abstracts(revisions: DataFrame, wiki_sites: DataFrame, limit: int = SHORT_LIMIT) -> DataFrame:
-    """Short abstracts (``rdfs:comment``) cut from the long ones."""
-    longs = long_abstracts(revisions, wiki_sites)
+def short_abstracts(revisions: DataFrame, wiki_sites: DataFrame, limit: int = SHORT_LIMIT, longs: DataFrame | None = None) -> DataFrame:
+    """Short abstracts (``rdfs:comment``) cut from the long ones (``longs``, if they are at hand)."""
+    longs = long_abstracts(revisions, wiki_sites) if longs is None else longs
     return longs.select(
         "wiki", "page_id", "subject", F.lit(COMMENT).alias("predicate"), short_text(F.col("value"), limit).alias("value"), "language"
     )

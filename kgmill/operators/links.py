@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kgmill.functions.dims import bounded_broadcast, ns_aliases, wiki_dim, canonical_ns_names
 from kgmill.functions.iri import title_iri
-from kgmill.functions.text import clean_markup, collapse_spaces, mask_comments, remove_templates, upper_first
+from kgmill.functions.text import clean_markup, collapse_spaces, let, mask_comments, remove_templates, upper_first
 from kgmill.operators.graph import closed_map, resolve_chains
 from kgmill.operators.titles import redirects_of, resolve_title_columns
 from kgmill.sources.dump import current_revisions
@@ -74,14 +74,17 @@ def link_table(pages: DataFrame) -> DataFrame:
         (F.instr("line_text", "[[") > 0) | (F.instr("line_text", "://") > 0)
     )
     internal = _matches(F.col("line_text"), INTERNAL, "internal", 0)
-    nested = F.flatten(F.transform(
-        internal, lambda l: F.coalesce(_matches(l["label_raw"], INTERNAL, "internal", 5000, nested=True),
-                                       F.array().cast("array<struct<idx:int,kind:string,target_raw:string,label_raw:string,inside_link:boolean>>"))
-    ))
+    none = F.array().cast("array<struct<idx:int,kind:string,target_raw:string,label_raw:string,inside_link:boolean>>")
+
+    def nested(outer):
+        return F.flatten(F.transform(
+            outer, lambda l: F.coalesce(_matches(l["label_raw"], INTERNAL, "internal", 5000, nested=True), none)))
+
     external = _matches(F.col("line_text"), EXTERNAL, "external", 10000)
     bare = _matches(F.regexp_replace("line_text", EXTERNAL, " "), BARE, "bare", 20000)
     found = lines.select(
-        "wiki", "page_id", "ns", "title", "line", F.inline(F.concat(internal, nested, external, bare))
+        "wiki", "page_id", "ns", "title", "line",
+        F.inline(let(internal, lambda outer: F.concat(outer, nested(outer), external, bare))),
     )
     target = F.when(F.col("kind") == "internal", F.trim("target_raw")).otherwise(F.col("target_raw"))
     return found.select(
@@ -94,26 +97,39 @@ def link_table(pages: DataFrame) -> DataFrame:
     )
 
 
+def content_links(revisions: DataFrame) -> DataFrame:
+    """The :func:`link_table` of current content pages, for the jobs that take it as ``found``."""
+    return link_table(current_revisions(revisions).filter(F.col("ns").isin(list(CONTENT_NAMESPACES))))
+
+
 def resolved_internal_links(pages: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
     """Outermost internal links of ``pages`` with resolved target wiki, namespace and IRI."""
-    links = link_table(pages).filter((F.col("kind") == "internal") & ~F.col("inside_link"))
+    return _resolved_internal(link_table(pages), wiki_sites, ns_names)
+
+
+def _resolved_internal(found: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
+    links = found.filter((F.col("kind") == "internal") & ~F.col("inside_link"))
     links = links.filter(F.length(F.trim(F.regexp_replace("target_raw", "#.*$", ""))) > 0)
     return resolve_title_columns(links, "target_raw", wiki_sites, ns_names)
 
 
-def page_links(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
+def page_links(revisions: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame, found: DataFrame | None = None) -> DataFrame:
     """``wikiPageWikiLink`` statements: outermost internal links of content pages.
 
     File and category links and links inside templates count; links to other
-    wikis (language and inter-wiki links) do not.
+    wikis (language and inter-wiki links) do not. ``found`` are the pages'
+    :func:`content_links`, if they are at hand.
     """
-    pages = current_revisions(revisions).filter(F.col("ns").isin(list(CONTENT_NAMESPACES)))
-    return page_links_of(pages, wiki_sites, ns_names)
+    return _page_links(content_links(revisions) if found is None else found, wiki_sites, ns_names)
 
 
 def page_links_of(pages: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
     """:func:`page_links` for a table of current pages."""
-    res = resolved_internal_links(pages, wiki_sites, ns_names).filter(F.col("target_wiki") == F.col("wiki"))
+    return _page_links(link_table(pages), wiki_sites, ns_names)
+
+
+def _page_links(found: DataFrame, wiki_sites: DataFrame, ns_names: DataFrame) -> DataFrame:
+    res = _resolved_internal(found, wiki_sites, ns_names).filter(F.col("target_wiki") == F.col("wiki"))
     prefixes = bounded_broadcast(wiki_sites.select("wiki", "resource_prefix"))
     return res.join(prefixes, "wiki").select(
         "wiki", "page_id", "line", title_iri("resource_prefix", "title").alias("subject"),
@@ -147,10 +163,12 @@ def remove_dot_segments(url):
     return F.when(F.instr(url, "/.") > 0, F.concat(scheme_host, cleaned)).otherwise(url)
 
 
-def external_links(revisions: DataFrame, wiki_sites: DataFrame) -> DataFrame:
-    """http, https and ftp links of content pages, with dot segments removed."""
-    pages = current_revisions(revisions).filter(F.col("ns").isin(list(CONTENT_NAMESPACES)))
-    links = link_table(pages).filter(F.col("kind").isin("external", "bare"))
+def external_links(revisions: DataFrame, wiki_sites: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    """http, https and ftp links of content pages, with dot segments removed.
+
+    ``found`` are the pages' :func:`content_links`, if they are at hand.
+    """
+    links = (content_links(revisions) if found is None else found).filter(F.col("kind").isin("external", "bare"))
     prefixes = bounded_broadcast(wiki_sites.select("wiki", "resource_prefix"))
     return links.join(prefixes, "wiki").select(
         "wiki", "page_id", "line", title_iri("resource_prefix", "title").alias("subject"),

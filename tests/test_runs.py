@@ -88,3 +88,29 @@ def test_post_processing_parses_lines_once(spark, folder, tmp_path, monkeypatch)
     written = [r.value for r in spark.read.text(f"{path}/nt").collect()]
     assert written == [f"{resource('A')} <http://kg.example/ontology/near> {resource('New')} ."]
     assert len(parses) == 1
+
+
+def test_a_run_finds_links_leads_and_mapped_resources_once(spark, folder, monkeypatch):
+    from kgmill.operators import abstracts, links, mappings
+    from kgmill.plans import runs
+    from kgmill.tables import read_table
+
+    calls = []
+    for module, name in ((links, "link_table"), (abstracts, "lead_text"), (mappings, "choose_class")):
+        def counted(*args, _name=name, _real=getattr(module, name)):
+            calls.append(_name)
+            return _real(*args)
+        monkeypatch.setattr(module, name, counted)
+    text = "'''Ada''' wrote [[Notes|notes]] at [http://a.example/x/../y home]. She lived.\n{{Cite web|url=http://b.example|title=T}}"
+    revisions = read_table(spark, folder, "page_revisions")
+    rows = revisions.filter("ns = 0 and redirect_title is null and wiki = 'en'").limit(1).withColumn("text", F.lit(text))
+    old = rows.withColumn("file_pos", F.col("file_pos") - 1).withColumn("text", F.lit("An [[old]] text."))
+    tables = [read_table(spark, folder, t) for t in ("wiki_sites", "ns_names", "definition_pages", "unit_defs")]
+    out = runs.run_extractors(rows.unionByName(old), *tables)
+    got = {}
+    for r in out.collect():
+        got.setdefault(r.dataset, []).append(r.value)
+    assert sorted(calls) == ["choose_class", "lead_text", "link_table"]
+    assert [v.rsplit("/", 1)[1] for v in got["page_links"]] == ["Notes"]
+    assert got["external_links"] == ["http://a.example/y"]
+    assert got["long_abstracts"] == got["short_abstracts"] == ["Ada wrote notes at home. She lived."]
