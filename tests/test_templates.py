@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 
 from kgmill.functions.templates import call_batches, parse_calls
+from kgmill.operators.templates import template_calls_of
 
 
 def render(node):
@@ -95,3 +96,13 @@ def test_calls_are_handed_on_in_small_parts_however_many_pages_arrive():
     parts = list(call_batches(iter([pa.array(texts), pa.array([], pa.string())]), most=400))
     assert max(len(p) for p in parts) < 20
     assert [calls for p in parts for calls in p.to_pylist()] == [parse_calls(t) for t in texts]
+
+
+def test_every_page_is_parsed_once(spark, capsys):
+    texts = ["{{Infobox person|name=A}} {{Template:Date|1|2}}", "no call", None]
+    pages = spark.createDataFrame([("en", i, 0, f"P{i}", text) for i, text in enumerate(texts)], "wiki string, page_id long, ns int, title string, text string")
+    names = spark.createDataFrame([("en", 10, "Template", True)], "wiki string, ns int, name string, is_canonical boolean")
+    calls = template_calls_of(pages, names)
+    calls.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted((r.page_id, r.no, r.template) for r in calls.collect()) == [(0, 1, "Infobox person"), (0, 2, "Date")]
