@@ -30,14 +30,20 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     """The row with the greatest ``revision_id`` per title.
 
     The maximum is a map-side-combined aggregate; rows are then semi-joined
-    on (title, revision_id), which is unique.
+    on (title, revision_id), which is unique. Only these keys are held in
+    memory; a sort would hold the documents.
     """
     latest = docs.groupBy("title").agg(F.max("revision_id").alias("revision_id"))
-    return docs.join(latest, ["title", "revision_id"], "left_semi")
+    return docs.join(latest.hint("shuffle_hash"), ["title", "revision_id"], "left_semi")
 
 
 def parsed_entities(docs: DataFrame) -> DataFrame:
-    """Latest documents decoded with the entity schema; redirects removed."""
+    """Latest documents decoded with the entity schema; redirects removed.
+
+    Tables with a ``doc`` column hold such documents and are returned as they are.
+    """
+    if "doc" in docs.columns:
+        return docs
     cur = latest_documents(docs)
     parsed = cur.select("revision_id", "page_id", "ns", "title",
                         F.from_json(repair_empty_maps(F.col("text")), ENTITY_SCHEMA).alias("doc"))

@@ -3,6 +3,9 @@
 import json
 
 from kgmill.operators.claim_mapping import map_claims
+from kgmill.operators.entities import entity_claims
+from kgmill.plans.runs import entity_extraction
+from kgmill.sources.entities import parsed_entities
 
 ENTITY = "http://kg.example/entity/Q1"
 ONTOLOGY = "http://kg.example/ontology/"
@@ -44,3 +47,24 @@ def test_rules_give_every_target_its_value(spark):
         ("http://www.w3.org/1999/02/22-rdf-syntax-ns#type", ONTOLOGY + "Person", None),
         (ONTOLOGY + "populationTotal", "1200", XSD + "float"),
     }
+
+
+def test_decoded_documents_are_used_as_they_are(spark, folder):
+    docs = spark.read.parquet(f"{folder}/entity_docs.parquet")
+    decoded = parsed_entities(docs)
+    assert parsed_entities(decoded) is decoded
+    assert sorted(entity_claims(decoded).collect(), key=str) == sorted(entity_claims(docs).collect(), key=str)
+
+
+def test_an_entity_run_decodes_documents_once_and_spreads_statements(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("kgmill.plans.runs.ENTITIES_PER_TASK", 50)
+    decoded = []
+    monkeypatch.setattr("kgmill.plans.runs.parsed_entities", lambda docs: decoded.append(parsed_entities(docs)) or decoded[-1])
+    docs, wikis, rules, definitions = (
+        spark.read.parquet(f"{folder}/{t}.parquet") for t in ("entity_docs", "wiki_sites", "claim_rules", "definition_pages"))
+    written = entity_extraction(spark, docs, wikis, rules, definitions, str(tmp_path / "out"))
+    assert len(decoded) == 1
+    files = list((tmp_path / "out/nt/wiki=wikidata/dataset=entity_claims").glob("part-*"))
+    assert len(files) > decoded[0].count() // 100
+    claims = entity_claims(docs).select("subject", "predicate", "value", "datatype").distinct().count()
+    assert {r.dataset: r.lines for r in written.collect()}["entity_claims"] == claims
