@@ -49,22 +49,29 @@ def test_rules_give_every_target_its_value(spark):
     }
 
 
-def test_decoded_documents_are_used_as_they_are(spark, folder):
-    docs = spark.read.parquet(f"{folder}/entity_docs.parquet")
+def _entities(spark, number):
+    """Made-up documents with one claim each, the first in two revisions."""
+    docs = [{"type": "item", "id": f"Q{i}", "labels": [], "claims": {"P214": [_claim(i, "P214", "string", str(i))]}} for i in range(number)]
+    rows = [(1, i, 0, d["id"], json.dumps(d)) for i, d in enumerate(docs)] + [(2, 0, 0, "Q0", json.dumps(docs[0]))]
+    return spark.createDataFrame(rows, "revision_id bigint, page_id bigint, ns int, title string, text string")
+
+
+def test_decoded_documents_are_used_as_they_are(spark):
+    docs = _entities(spark, 5)
     decoded = parsed_entities(docs)
     assert parsed_entities(decoded) is decoded
-    assert sorted(entity_claims(decoded).collect(), key=str) == sorted(entity_claims(docs).collect(), key=str)
+    assert sorted(r.value for r in entity_claims(decoded).collect()) == ["0", "1", "2", "3", "4"]
 
 
-def test_an_entity_run_decodes_documents_once_and_spreads_statements(spark, folder, tmp_path, monkeypatch):
-    monkeypatch.setattr("kgmill.plans.runs.ENTITIES_PER_TASK", 50)
+def test_an_entity_run_decodes_documents_once_and_spreads_statements(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kgmill.plans.runs.ENTITIES_PER_TASK", 10)
     decoded = []
-    monkeypatch.setattr("kgmill.plans.runs.parsed_entities", lambda docs: decoded.append(parsed_entities(docs)) or decoded[-1])
-    docs, wikis, rules, definitions = (
-        spark.read.parquet(f"{folder}/{t}.parquet") for t in ("entity_docs", "wiki_sites", "claim_rules", "definition_pages"))
-    written = entity_extraction(spark, docs, wikis, rules, definitions, str(tmp_path / "out"))
+    monkeypatch.setattr("kgmill.plans.runs.parsed_entities", lambda docs: decoded.append(docs) or parsed_entities(docs))
+    wikis = spark.createDataFrame([], "wiki string, iso_code string, resource_prefix string, property_prefix string, page_prefix string, "
+                                      "has_mappings boolean, redirect_words array<string>, disambiguation_templates array<string>")
+    rules = spark.createDataFrame([("P214", '{"authorityId": "$1"}')], "property_id string, rule_json string")
+    definitions = spark.createDataFrame([], "ns int, title string, text string")
+    written = entity_extraction(spark, _entities(spark, 200), wikis, rules, definitions, str(tmp_path / "out"))
     assert len(decoded) == 1
-    files = list((tmp_path / "out/nt/wiki=wikidata/dataset=entity_claims").glob("part-*"))
-    assert len(files) > decoded[0].count() // 100
-    claims = entity_claims(docs).select("subject", "predicate", "value", "datatype").distinct().count()
-    assert {r.dataset: r.lines for r in written.collect()}["entity_claims"] == claims
+    assert len(list((tmp_path / "out/nt/wiki=wikidata/dataset=entity_claims").glob("part-*"))) > 15
+    assert {r.dataset: r.lines for r in written.collect()} == {"entity_claims": 200, "reified_claims": 800, "mapped_claims": 200}
