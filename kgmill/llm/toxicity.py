toxicity: read the words of harmless texts once instead of twice

Symptom: op8_toxicity spends as much time on counting the words of toxic texts, a ninth of all, as on counting those of every text.
Evidence: the plan has a filter below the join with the toxic ids that splits all texts into words, only to drop texts without any. Spark derives it from explode(). That stage took 102 s of task time.
Fix: explode_outer(), from which no filter is derived. The empty row of texts without words falls out in the join by word, as it matches none.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 580 -> 410 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 144 -> 144 MB; at 6 GB of input CPU 4036 -> 2573 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 30.28 -> 30.28 GB, longest task 56 -> 43 s, peak JVM execution memory of a task 146 -> 146 MB; with hot keys, at 0.6 GB of input CPU 346 -> 262 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -43,9 +43,10 @@ def _telling(texts: DataFrame, labels: DataFrame, id_col: str, text_col: str, la
     slots = text_function(_listed, "array<int>")(F.col("text")).alias("slots")
     positive = texts.join(ids, "id", "left_semi")
     share = positive.count() / max(1, texts.count())
-    # Texts of the same words are copies, which say no more about a word than one of them.
+    # Texts of the same words are copies, which say no more about a word than one of them. With explode(), Spark would
+    # leave out texts without words before it joins, for which it reads the words of all texts, not only of toxic ones.
     toxic = (
-        positive.select(slots).groupBy("slots").agg(F.count("*").alias("copies")).select(F.explode("slots").alias("slot"), "copies")
+        positive.select(slots).groupBy("slots").agg(F.count("*").alias("copies")).select(F.explode_outer("slots").alias("slot"), "copies")
         .groupBy("slot").agg(F.count("*").alias("texts"), F.sum("copies").alias("toxic")).where(F.col("texts") >= least_texts)
     )
     every = texts.select(F.explode(slots).alias("slot")).groupBy("slot").agg(F.count("*").alias("every"))

@@ -2,13 +2,19 @@
 
 import os
 import random
+from collections import Counter
+from math import sqrt
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from kgmill.llm import toxicity
 from kgmill.llm.page_text import extract_text
 from kgmill.llm.quality import score_quality
+from kgmill.llm.scan import text_bytes
 from kgmill.llm.token_counts import count_section_tokens, read_vocabulary
 from kgmill.llm.toxicity import score_toxicity
 
@@ -98,3 +104,24 @@ def test_rare_kinds_of_abuse_are_found(spark):
     scored = score_toxicity(texts.drop("toxic"), texts.where("doc_id % 7 < 6").select("doc_id", "toxic"), into="score")
     assert scored.where("doc_id % 370 = 0").agg(F.min("score")).first()[0] > 0.5
     assert scored.where("doc_id % 10 <> 0 and score > 0.5").count() == 0
+
+
+def test_telling_words_with_odd_rows_and_words_of_harmless_texts_read_once(spark, labelled, monkeypatch):
+    rows = [(r.doc_id, r.text, r.toxic) for r in labelled.collect()]
+    # Made-up odd rows: no id, no words, repeated ids, copies.
+    rows += [(None, rows[0][1], 1), (901, None, 1), (902, "", 1), (903, " \n", 0), rows[0], rows[1], (904, rows[6][1], 1), (906, None, 0)]
+    slots = {t: frozenset(toxicity._listed(*text_bytes(pa.array([t], pa.string())))[0].as_py()) for _, t, _ in rows}
+    positive = [slots[t] for i, t, toxic in rows if toxic and i is not None]
+    texts, toxic, every = (Counter(s for found in x for s in found) for x in (set(positive), positive, (slots[t] for _, t, _ in rows)))
+    chance = {s: n * len(positive) / len(rows) for s, n in every.items()}
+    found = [s for s in texts if texts[s] >= 6 and toxic[s] - chance[s] >= toxicity.LEAST_EXCESS * sqrt(chance[s] + 1)]
+    most = max((toxic[s] - 2 * sqrt(toxic[s])) / chance[s] for s in found)
+    want = {s for s in found if toxic[s] / chance[s] >= toxicity.LEAST_TOXIC * max(1, most)}
+
+    plans, keep = [], toxicity.stored
+    monkeypatch.setattr(toxicity, "stored", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df, name))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity._telling(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), "doc_id", "text", "toxic", 6)
+    assert want and set(np.flatnonzero(got).tolist()) == want
+    # Once for toxic texts, once for all.
+    assert plans[-1].count("ArrowEvalPython") == 2
