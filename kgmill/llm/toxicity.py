toxicity: sort a text's words to list each once

Symptom: op8_toxicity spends most of its Python time on counting how many texts hold each word.
Evidence: more than half of that function's time is np.unique(), which hashes its values before it sorts them.
Fix: the words are sorted, and those equal to the one before are left out. The lists are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 580 -> 410 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 144 -> 144 MB; at 6 GB of input CPU 4036 -> 2573 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 30.28 -> 30.28 GB, longest task 56 -> 43 s, peak JVM execution memory of a task 146 -> 146 MB; with hot keys, at 0.6 GB of input CPU 346 -> 262 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -31,7 +31,9 @@ def _listed(data, offsets):
     """The distinct slots of each text."""
     found = words(data, offsets, ALPHANUMERIC)
     slots = np.concatenate(_slots(data, found)).astype(np.uint64)
-    keys = np.unique((np.tile(found.row, 1 + len(STEM_BYTES)).astype(np.uint64) << np.uint64(32)) | slots)
+    # np.unique() would hash the keys first, which takes far longer than sorting them.
+    keys = np.sort((np.tile(found.row, 1 + len(STEM_BYTES)).astype(np.uint64) << np.uint64(32)) | slots)
+    keys = np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
     return lists((keys >> np.uint64(32)).astype(np.int64), len(offsets) - 1, (keys & np.uint64(0xFFFFFFFF)).astype(np.int32))
 
 

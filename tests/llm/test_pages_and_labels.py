@@ -125,3 +125,9 @@ def test_telling_words_with_odd_rows_and_words_of_harmless_texts_read_once(spark
     assert want and set(np.flatnonzero(got).tolist()) == want
     # Once for toxic texts, once for all.
     assert plans[-1].count("ArrowEvalPython") == 2
+
+
+def test_each_text_lists_a_word_once():
+    one, same, missing, empty, turned = toxicity._listed(*text_bytes(pa.array(["one two ONE", "one two one", None, "", "two one"]))).to_pylist()
+    assert one == same == turned == sorted(set(one)) and len(one) == 6
+    assert missing == empty == []
